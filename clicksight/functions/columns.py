@@ -76,12 +76,6 @@ def classify(score: str | Column, threshold: float | Column) -> Column:
     return F.when(col(score).isNull(), F.lit(None)).otherwise((col(score) >= t).cast("int")).cast("int")
 
 
-def saturation_score(x: str | Column, scale: float = 200.0) -> Column:
-    """``x / (x + scale)``: a monotone, training-free score of an activity total."""
-    v = col(x).cast("double")
-    return v / (v + F.lit(float(scale)))
-
-
 def signed_fixed(c: str | Column, places: int = 4) -> Column:
     """Text with an explicit sign and fixed places, e.g. ``+0.0012``."""
     return F.format_string(f"%+.{places}f", col(c).cast("double"))

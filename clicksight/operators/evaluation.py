@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from clicksight.functions.columns import classify, round_half_even
 from clicksight.operators.joins import bounded_broadcast
 from clicksight.operators.ordered import prefix_sums
+from clicksight.session import materialize
 
 # Smallest positive double step at 1.0; scores are clipped by it in log loss.
 MACHINE_EPSILON = 2.220446049250313e-16
@@ -92,14 +93,20 @@ def score_distribution(pred: DataFrame, group: Sequence[str], label: str = "labe
 
 
 def _ascending_cums(pred: DataFrame, group: Sequence[str], label: str, score: str) -> DataFrame:
-    """Distinct scores with class totals and inclusive ascending cumulative counts."""
-    dist = score_distribution(pred, group, label, score)
-    key = _g(group) if group else []
-    dist = prefix_sums(dist, key, ["score"], ["pos", "neg"])
-    totals = dist.groupBy(*key).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    if key:
-        return dist.join(bounded_broadcast(totals), key, "inner")
-    return dist.withColumn("__k", F.lit(0)).join(totals.withColumn("__k", F.lit(0)), "__k").drop("__k")
+    """Distinct scores with class totals and inclusive ascending cumulative counts.
+
+    Columns: group, score, pos, neg, pos_cum, neg_cum, rank_cum (1-based
+    ascending rank of the distinct score), P, N and K (distinct scores).
+    """
+    dist = materialize(score_distribution(pred, group, label, score).withColumn("rank", F.lit(1)))
+    key = _g(group)
+    dist = prefix_sums(dist, key, ["score"], ["pos", "neg", "rank"])
+    if not key:
+        dist = dist.withColumn("__all", F.lit(0))
+        key = ["__all"]
+    totals = dist.groupBy(*key).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.sum("rank").alias("K"))
+    out = dist.join(totals, key, "inner")
+    return out.drop("__all") if key == ["__all"] else out
 
 
 def roc_auc(pred: DataFrame, group: Sequence[str] = ("cutoff",), label: str = "label", score: str = "score") -> DataFrame:
@@ -183,20 +190,19 @@ def roc_curve(pred: DataFrame, group: Sequence[str] = ("cutoff",), label: str =
     are dropped, except the first and last. Neighbours are found by joining
     on the point index, so no window holds a whole curve.
     """
-    d = _ascending_cums(pred, group, label, score)
     key = _g(group)
-    pts = d.select(
-        *key,
-        F.col("score").alias("threshold"),
-        (F.col("N") - F.col("neg_cum") + F.col("neg")).alias("fp"),
-        (F.col("P") - F.col("pos_cum") + F.col("pos")).alias("tp"),
-        "P",
-        "N",
-        F.lit(1).alias("__one"),
-        (-F.col("score")).alias("__desc"),
+    d = _ascending_cums(pred, group, label, score)
+    pts = materialize(
+        d.select(
+            *key,
+            F.col("score").alias("threshold"),
+            (F.col("N") - F.col("neg_cum") + F.col("neg")).alias("fp"),
+            (F.col("P") - F.col("pos_cum") + F.col("pos")).alias("tp"),
+            (F.col("K") - F.col("rank_cum")).alias("idx"),
+            "P",
+            "N",
+        )
     )
-    pts = prefix_sums(pts, key, ["__desc"], ["__one"]).withColumn("idx", F.col("__one_cum") - 1)
-    pts = pts.drop("__one", "__one_cum", "__desc")
     if drop_intermediate:
         prev = pts.select(*key, (F.col("idx") + 1).alias("idx"), F.col("fp").alias("fp_prev"), F.col("tp").alias("tp_prev"))
         nxt = pts.select(*key, (F.col("idx") - 1).alias("idx"), F.col("fp").alias("fp_next"), F.col("tp").alias("tp_next"))
@@ -207,13 +213,16 @@ def roc_curve(pred: DataFrame, group: Sequence[str] = ("cutoff",), label: str =
             & ((F.col("fp") - F.col("fp_prev")) == (F.col("fp_next") - F.col("fp")))
             & ((F.col("tp") - F.col("tp_prev")) == (F.col("tp_next") - F.col("tp")))
         )
-        pts = joined.where(~collinear).drop("fp_prev", "tp_prev", "fp_next", "tp_next")
-    kept = prefix_sums(pts.withColumn("__one", F.lit(1)).withColumn("__desc", -F.col("threshold")), key, ["__desc"], ["__one"])
-    kept = kept.select(*key, (F.col("__one_cum")).cast("int").alias("point"), "threshold", "fp", "tp", "P", "N")
-    totals = kept.groupBy(*key).agg(F.first("P").alias("P"), F.first("N").alias("N"))
-    origin = totals.select(*key, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("bigint").alias("fp"), F.lit(0).cast("bigint").alias("tp"), "P", "N")
-    allp = kept.unionByName(origin)
-    return allp.select(
+        kept = materialize(joined.where(~collinear).drop("fp_prev", "tp_prev", "fp_next", "tp_next").withColumn("__one", F.lit(1)))
+        kept = prefix_sums(kept, key, ["idx"], ["__one"]).withColumn("point", F.col("__one_cum").cast("int"))
+    else:
+        kept = pts.withColumn("point", (F.col("idx") + 1).cast("int"))
+    kept = kept.select(*key, "point", "threshold", "fp", "tp", "P", "N")
+    origin = pts.where(F.col("idx") == 0).select(
+        *key, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
+        F.lit(0).cast("bigint").alias("fp"), F.lit(0).cast("bigint").alias("tp"), "P", "N",
+    )
+    return kept.unionByName(origin).select(
         *key,
         F.col("point").cast("int"),
         "threshold",

@@ -5,6 +5,10 @@ on one task. Instead rows are cut into range buckets at approximate
 quantiles of the order value (ties always share a bucket), each bucket is
 totalled, the small table of bucket totals is accumulated, and a window runs
 only inside each bucket, starting from its bucket's offset.
+
+The quantile and offset tables have one row per group and bucket. They are
+joined back without a broadcast hint: adaptive execution sees their actual
+size once they are computed and broadcasts them when they are small.
 """
 
 from __future__ import annotations
@@ -14,8 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksight.operators.joins import bounded_broadcast
-
 DEFAULT_BUCKETS = 64
 GROUP_PLACEHOLDER = "__all"
 
@@ -46,7 +48,7 @@ def prefix_sums(
     bounds = df.groupBy(*group_cols).agg(
         F.percentile_approx(F.col(lead).cast("double"), probs, 10_000).alias("__bounds")
     )
-    tagged = df.join(bounded_broadcast(bounds), group_cols, "inner").withColumn(
+    tagged = df.join(bounds, group_cols, "inner").withColumn(
         "__bucket", F.size(F.filter("__bounds", lambda b: b < F.col(lead).cast("double")))
     ).drop("__bounds")
 
@@ -59,7 +61,7 @@ def prefix_sums(
         *[F.coalesce(F.sum(f"__tot_{v}").over(wb), F.lit(0)).alias(f"__off_{v}") for v in value_cols],
     )
     wr = Window.partitionBy(*group_cols, "__bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    out = tagged.join(bounded_broadcast(offsets), group_cols + ["__bucket"], "inner").select(
+    out = tagged.join(offsets, group_cols + ["__bucket"], "inner").select(
         *df.columns,
         *[(F.col(f"__off_{v}") + F.sum(v).over(wr)).alias(f"{v}{suffix}") for v in value_cols],
     )

@@ -35,3 +35,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/clicksight-output/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used before a small intermediate is read by several branches of a plan.
+    The checkpoint lives in the shared checkpoint folder, so it survives the
+    loss of an executor.
+    """
+    from pyspark.sql import SparkSession
+
+    ensure_checkpoint_dir(SparkSession.getActiveSession() or df.sparkSession)
+    return df.checkpoint(eager=True)
