@@ -108,6 +108,32 @@ def poisson_one_weight(keys: Sequence[str], seed: int, replicate: int, terms: in
     return expr.cast("double")
 
 
+def bagged_logistic_fit(train: DataFrame, n_models: int = 10, C: float = 1.0, seed: int = 42, keys: Sequence[str] = ENTITY_KEYS, label: str = "label") -> list:
+    """``n_models`` L2 logistic fits, each on a seeded Poisson(1) bootstrap of ``train``."""
+
+    def fit_one(i: int):
+        sample = train.withColumn("__bw", poisson_one_weight(keys, seed, i)).where(F.col("__bw") > 0)
+        return logistic(sample, "l2", C, weight="__bw", label=label)
+
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        return list(pool.map(fit_one, range(n_models)))
+
+
+def bagged_logistic_score(models: list, score: DataFrame, out: str = "score", features: str = "features") -> DataFrame:
+    """Mean probability of the bagged models, as one projection over ``score``."""
+    probs = []
+    for m in models:
+        margin = F.lit(float(m.intercept))
+        for j, w in enumerate(m.coefficients.toArray().tolist()):
+            if w != 0.0:
+                margin = margin + F.lit(float(w)) * F.col(features)[j]
+        probs.append(F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
+    total = probs[0]
+    for p in probs[1:]:
+        total = total + p
+    return score.withColumn(out, total / float(len(models)))
+
+
 def bagged_logistic(
     train: DataFrame,
     score: DataFrame,
@@ -119,27 +145,7 @@ def bagged_logistic(
     out: str = "score",
 ) -> DataFrame:
     """Mean probability of ``n_models`` L2 logistic fits on bootstrap samples."""
-    base = as_vectors(train)
-
-    def fit_one(i: int):
-        sample = base.withColumn("__bw", poisson_one_weight(keys, seed, i)).where(F.col("__bw") > 0)
-        return logistic(sample.drop(VECTOR_COL), "l2", C, weight="__bw", label=label)
-
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        models = list(pool.map(fit_one, range(n_models)))
-    cols = []
-    for i, m in enumerate(models):
-        coef = m.coefficients.toArray().tolist()
-        b = float(m.intercept)
-        margin = F.lit(b)
-        for j, w in enumerate(coef):
-            if w != 0.0:
-                margin = margin + F.lit(float(w)) * F.col("features")[j]
-        cols.append(F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
-    mean = cols[0]
-    for c in cols[1:]:
-        mean = mean + c
-    return score.withColumn(out, mean / float(n_models))
+    return bagged_logistic_score(bagged_logistic_fit(train, n_models, C, seed, keys, label), score, out)
 
 
 def gaussian_nb(train: DataFrame, label: str = "label"):

@@ -1,0 +1,123 @@
+"""Per-round margins of a fitted MLlib boosted-tree model.
+
+MLlib scores only the full ensemble. To evaluate every prefix of the
+boosting rounds, the fitted trees are read once from the model's text
+description into small arrays (a few hundred nodes per tree), shipped to
+the tasks, and evaluated with NumPy inside ``mapInPandas``; each row gets
+the array of cumulative margins after every round.
+"""
+
+from __future__ import annotations
+
+import re
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_IF = re.compile(r"If \(feature (\d+) <= ([-+0-9.eE]+|-?Infinity|NaN)\)")
+_PREDICT = re.compile(r"Predict: ([-+0-9.eE]+)")
+_TREE = re.compile(r"Tree (\d+) \(weight ([-+0-9.eE]+)\):")
+
+
+def parse_trees(debug: str) -> list[dict]:
+    """Trees as flat arrays: feature, threshold, left, right, value (leaf when feature < 0)."""
+    trees = []
+    lines = [ln.strip() for ln in debug.splitlines()]
+    i = 0
+
+    def node(tree):
+        nonlocal i
+        line = lines[i]
+        m = _IF.match(line)
+        idx = len(tree["feature"])
+        tree["feature"].append(-1)
+        tree["threshold"].append(0.0)
+        tree["left"].append(-1)
+        tree["right"].append(-1)
+        tree["value"].append(0.0)
+        if m:
+            tree["feature"][idx] = int(m.group(1))
+            tree["threshold"][idx] = float(m.group(2))
+            i += 1
+            tree["left"][idx] = node(tree)
+            i += 1  # the "Else (...)" line
+            tree["right"][idx] = node(tree)
+        else:
+            p = _PREDICT.match(line)
+            if p is None:
+                raise ValueError(f"unexpected tree line: {line!r}")
+            tree["value"][idx] = float(p.group(1))
+            i += 1
+            return idx
+        return idx
+
+    while i < len(lines):
+        t = _TREE.match(lines[i])
+        if t is None:
+            i += 1
+            continue
+        i += 1
+        tree = {"weight": float(t.group(2)), "feature": [], "threshold": [], "left": [], "right": [], "value": []}
+        node(tree)
+        trees.append({k: (np.array(v) if isinstance(v, list) else v) for k, v in tree.items()})
+    return trees
+
+
+def tree_values(tree: dict, X: np.ndarray) -> np.ndarray:
+    n = X.shape[0]
+    cur = np.zeros(n, dtype=np.int64)
+    feat, thr, left, right = tree["feature"], tree["threshold"], tree["left"], tree["right"]
+    for _ in range(len(feat)):
+        f = feat[cur]
+        inner = f >= 0
+        if not inner.any():
+            break
+        rows = np.nonzero(inner)[0]
+        go_left = X[rows, f[rows]] <= thr[cur[rows]]
+        cur[rows] = np.where(go_left, left[cur[rows]], right[cur[rows]])
+    return tree["value"][cur]
+
+
+def staged_margins(model, df: DataFrame, features: str = "features", out: str = "margins") -> DataFrame:
+    """Add ``out``: cumulative ensemble margins after rounds 1..R (array<double>)."""
+    trees = parse_trees(model._call_java("toDebugString"))
+    schema = T.StructType(list(df.schema.fields) + [T.StructField(out, T.ArrayType(T.DoubleType()))])
+
+    def run(batches):
+        # Self-contained: tasks need only NumPy and pandas.
+        import numpy as np
+
+        def values(tree, X):
+            cur = np.zeros(X.shape[0], dtype=np.int64)
+            feat, thr, left, right = tree["feature"], tree["threshold"], tree["left"], tree["right"]
+            for _ in range(len(feat)):
+                f = feat[cur]
+                rows = np.nonzero(f >= 0)[0]
+                if rows.size == 0:
+                    break
+                go_left = X[rows, f[rows]] <= thr[cur[rows]]
+                cur[rows] = np.where(go_left, left[cur[rows]], right[cur[rows]])
+            return tree["value"][cur]
+
+        for pdf in batches:
+            if pdf.empty:
+                pdf[out] = []
+                yield pdf
+                continue
+            X = np.stack(pdf[features].to_numpy()).astype(float)
+            acc = np.zeros(X.shape[0])
+            cols = []
+            for t in trees:
+                acc = acc + t["weight"] * values(t, X)
+                cols.append(acc.copy())
+            pdf[out] = list(np.stack(cols, axis=1))
+            yield pdf
+
+    return df.mapInPandas(run, schema)
+
+
+def per_round(df: DataFrame, margins: str = "margins", keep: tuple = ("label",)) -> DataFrame:
+    """One row per input row and round: (round, margin)."""
+    return df.select(*keep, F.posexplode(margins).alias("__pos", "margin")).withColumn("round", (F.col("__pos") + 1).cast("int")).drop("__pos")
