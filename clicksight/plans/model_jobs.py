@@ -294,3 +294,25 @@ def batch_scoring_job(spark, data_dir, bundle_path: str | None = None, output_di
     out = output_dir or new_output_dir(spark, "batch_scoring")
     scored.write.mode("overwrite").parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
+
+
+# Splits -------------------------------------------------------------------
+
+def _split_view(df: DataFrame, col: str) -> DataFrame:
+    return df.select(*ENTITY_KEYS, "cutoff", "label", col)
+
+
+def stratified_split_job(spark, data_dir, test_fraction: float = 0.2, seed: int = 42):
+    f = features_of(spark, data_dir)
+    return _split_view(stratified_parts(spark, f, (("test", test_fraction),), "train", ["cutoff"], seed=seed), "split")
+
+
+def nested_split_job(spark, data_dir, seed: int = 42):
+    f = features_of(spark, data_dir)
+    return _split_view(stratified_parts(spark, f, (("test", 0.2), ("validation", 0.25)), "train", ["cutoff"], seed=seed), "split")
+
+
+def stratified_folds_job(spark, data_dir, k: int = 5, seed: int = 42):
+    from clicksight.operators.splits import stratified_folds
+
+    return _split_view(stratified_folds(features_of(spark, data_dir), k, ["cutoff"], seed=seed), "fold")

@@ -78,6 +78,8 @@ class Fitted:
         """Rows with ``features`` when categories are encoded from labels."""
         num, cat = _split_features(self.recipe)
         enc = self.recipe.default_encoding
+        if not cat:
+            return self.state.transform(rows)
         if fit:
             both = rows.withColumn("fit_row", F.lit(True))
         else:

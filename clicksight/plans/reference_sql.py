@@ -305,3 +305,87 @@ FROM miss m CROSS JOIN d
 LEFT JOIN o ON o.feature = m.feature
 LEFT JOIN feature_notes n ON n.feature = m.feature
 """
+
+STREAMING_ACTIVITY_FEATURES_SQL = """
+WITH cuts AS (SELECT * FROM (VALUES (13), (27), (41), (55)) t(cutoff))
+SELECT code_module, code_presentation, id_student, CAST(c.cutoff AS INTEGER) AS cutoff,
+       CAST(sum(coalesce(sum_click, 0)) AS BIGINT) AS total_clicks, CAST(count(DISTINCT date) AS BIGINT) AS active_days
+FROM site_visits v JOIN cuts c ON v.date <= c.cutoff
+GROUP BY ALL
+"""
+
+CLASS_WEIGHTS_SQL = FEATURES_CTE + """
+, n AS (SELECT cutoff, count(*) AS n, count(*) FILTER (WHERE label = 0) AS n0, count(*) FILTER (WHERE label = 1) AS n1
+        FROM features GROUP BY cutoff)
+SELECT CAST(cutoff AS INTEGER) AS cutoff, 0 AS label, CAST(n0 AS BIGINT) AS rows, n / (2.0 * n0) AS weight,
+       greatest(n0, n1) / n0 AS weight_largest FROM n
+UNION ALL
+SELECT CAST(cutoff AS INTEGER), 1, CAST(n1 AS BIGINT), n / (2.0 * n1), greatest(n0, n1) / n1 FROM n
+"""
+
+IMPUTE_CONSTANT_SQL = FEATURES_CTE + f"""
+SELECT code_module, code_presentation, id_student, cutoff,
+       {", ".join(f"coalesce({c}, 'Missing') AS {c}" for c in _CATS)},
+       {", ".join(f"coalesce({c}, 0) AS {c}" for c in _NUMS)}, label
+FROM features
+"""
+
+_W4 = FEATURES_CTE + """
+, w4 AS (SELECT *, starts_with(code_presentation, '2031') AS fit_row FROM features WHERE cutoff = 27)
+"""
+
+IMPUTE_MEDIAN_SQL = _W4 + """
+, m AS (SELECT median(num_of_prev_attempts) AS a, median(studied_credits) AS b FROM w4 WHERE fit_row)
+SELECT code_module, code_presentation, id_student,
+       CAST(coalesce(num_of_prev_attempts, m.a) AS DOUBLE) AS num_of_prev_attempts,
+       CAST(coalesce(studied_credits, m.b) AS DOUBLE) AS studied_credits
+FROM w4, m
+"""
+
+_MODES = ", ".join(
+    f"(SELECT {c} FROM w4 WHERE fit_row AND {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS {c}"
+    for c in _CATS
+)
+
+IMPUTE_MODE_SQL = _W4 + f"""
+, m AS (SELECT {_MODES})
+SELECT code_module, code_presentation, id_student, {", ".join(f"coalesce(w4.{c}, m.{c}) AS {c}" for c in _CATS)}
+FROM w4, m
+"""
+
+_FILLED = _W4 + f"""
+, m AS (SELECT {_MODES}),
+filled AS (
+  SELECT code_module, code_presentation, id_student, fit_row, attribute, value FROM (
+    SELECT w4.code_module, w4.code_presentation, w4.id_student, w4.fit_row,
+           {", ".join(f"coalesce(w4.{c}, m.{c}) AS {c}" for c in _CATS)}
+    FROM w4, m
+  ) UNPIVOT INCLUDE NULLS (value FOR attribute IN ({", ".join(_CATS)}))
+),
+vocab AS (SELECT attribute, list_sort(list(DISTINCT value)) AS v FROM filled WHERE fit_row AND value IS NOT NULL GROUP BY attribute)
+"""
+
+ORDINAL_ENCODE_SQL = _FILLED + """
+SELECT f.code_module, f.code_presentation, f.id_student, f.attribute,
+       CAST(coalesce(list_position(v.v, f.value) - 1, -1) AS INTEGER) AS code
+FROM filled f LEFT JOIN vocab v USING (attribute)
+"""
+
+ONE_HOT_SQL = _FILLED + """
+SELECT f.code_module, f.code_presentation, f.id_student, f.attribute,
+       CAST(coalesce(list_transform(v.v, lambda x: CAST(coalesce(x = f.value, false) AS INTEGER)), []) AS INTEGER[]) AS vector
+FROM filled f LEFT JOIN vocab v USING (attribute)
+"""
+
+STANDARDIZE_SQL = _W4 + f"""
+, longf AS (
+  SELECT code_module, code_presentation, id_student, fit_row, feature, CAST(value AS DOUBLE) AS value
+  FROM w4 UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(_NUMS)}))
+),
+med AS (SELECT feature, median(value) AS med FROM longf WHERE fit_row GROUP BY feature),
+imp AS (SELECT l.*, coalesce(l.value, med.med) AS x FROM longf l JOIN med USING (feature)),
+mom AS (SELECT feature, avg(x) AS mu, stddev_pop(x) AS sd FROM imp WHERE fit_row GROUP BY feature)
+SELECT code_module, code_presentation, id_student, feature,
+       (x - mu) / CASE WHEN sd = 0 OR sd IS NULL THEN 1.0 ELSE sd END AS value
+FROM imp JOIN mom USING (feature)
+"""
