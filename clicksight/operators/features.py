@@ -62,6 +62,15 @@ def enrich_log(log: DataFrame, sites: DataFrame) -> DataFrame:
     return log.select(*LOG_COLUMNS).join(lookup, list(SITE_KEYS), "left").select(*LOG_COLUMNS, "activity_type")
 
 
+def distinct_entities(enrolments: DataFrame) -> DataFrame:
+    """Identical rows once, hash-partitioned by the entity key.
+
+    Partitioning by the key first serves both the deduplication and the
+    later join on the key, so the entity table is shuffled once.
+    """
+    return enrolments.repartition(*ENTITY_KEYS).dropDuplicates()
+
+
 def labelled_entities(enrolments: DataFrame) -> DataFrame:
     """Entities with a 0/1 label and cleaned categoricals.
 
@@ -70,7 +79,7 @@ def labelled_entities(enrolments: DataFrame) -> DataFrame:
     ``""`` and ``"?"``; nothing is imputed.
     """
     return (
-        enrolments.dropDuplicates()
+        distinct_entities(enrolments)
         .select(
             *ENTITY_KEYS,
             *[clean_category(c).alias(c) for c in CATEGORICALS],
@@ -83,7 +92,7 @@ def labelled_entities(enrolments: DataFrame) -> DataFrame:
 
 def outcome_flags(enrolments: DataFrame) -> DataFrame:
     """One row per enrolment with a 0/1 target; unknown outcomes count as 0."""
-    return enrolments.dropDuplicates().select(
+    return distinct_entities(enrolments).select(
         *ENTITY_KEYS, "final_result", outcome_flag("final_result").alias("target")
     )
 
@@ -179,7 +188,7 @@ def wide_features(
     ``<type>_clicks<suffix>`` (0 when unseen), any other type under its raw
     name. Entities without counted rows keep NULL activity columns.
     """
-    entities = enrolments.dropDuplicates().withColumn("target", outcome_flag("final_result"))
+    entities = distinct_entities(enrolments).withColumn("target", outcome_flag("final_result"))
     enriched = enrich_log(log.where(F.col("date") <= cutoff), sites)
     seen = observed_types(enriched)
     extra = [t for t in seen if t not in named_types]
