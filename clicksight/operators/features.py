@@ -111,6 +111,8 @@ def daily_activity(enriched: DataFrame, types: Sequence[str] = ACTIVITY_TYPES, m
     return df.groupBy(*ENTITY_KEYS, "date").agg(
         F.sum(clicks).alias("clicks"),
         *[F.sum(F.when(F.col("activity_type") == t, clicks).otherwise(0)).alias(f"{t}_clicks") for t in types],
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("activity_type").isNull()).alias("untyped_rows"),
     )
 
 
@@ -139,9 +141,16 @@ def cutoff_features(
     no such rows get zeros. Log rows of no entity are ignored.
     """
     cutoffs = sorted(int(c) for c in cutoffs)
-    entities = labelled_entities(enrolments)
     enriched = enrich_log(log.where(F.col("date") <= cutoffs[-1]), sites)
-    wide = cumulative_activity(daily_activity(enriched, types), cutoffs, types)
+    return features_from_daily(labelled_entities(enrolments), daily_activity(enriched, types), cutoffs, types)
+
+
+def features_from_daily(
+    entities: DataFrame, daily: DataFrame, cutoffs: Sequence[int] = CUTOFFS, types: Sequence[str] = ACTIVITY_TYPES
+) -> DataFrame:
+    """Long feature table from labelled entities and per-(entity, day) activity."""
+    cutoffs = sorted(int(c) for c in cutoffs)
+    wide = cumulative_activity(daily, cutoffs, types)
     joined = entities.join(wide, list(ENTITY_KEYS), "left")
 
     measures = ["total_clicks", "active_days"] + [f"{t}_clicks" for t in types]

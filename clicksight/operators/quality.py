@@ -168,20 +168,23 @@ def check_counts(spark: SparkSession, log: DataFrame, expected: Mapping[int, int
     )
 
 
-def check_leakage(tagged: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -> DataFrame:
+def check_leakage(tagged: DataFrame, cutoffs: Sequence[int] = CUTOFFS, rows: str | None = None, untyped: str | None = None) -> DataFrame:
     """Per cumulative slice: latest day, rows after the cutoff, untyped rows and share.
 
     ``tagged`` holds slice rows with their ``first_cutoff`` (the smallest
     slice they belong to), as stored by the cutoff sink; the slice of ``c`` is
     ``first_cutoff <= c``. One grouped pass over the rows, then a tiny
-    per-cutoff roll-up.
+    per-cutoff roll-up. Pre-aggregated input names its row-count and
+    untyped-count columns in ``rows`` and ``untyped``.
     """
     cutoffs = sorted(int(c) for c in cutoffs)
+    n = F.col(rows) if rows else F.lit(1)
+    u = F.col(untyped) if untyped else F.col("activity_type").isNull().cast("long")
     per_tag = tagged.groupBy("first_cutoff").agg(
-        F.count(F.lit(1)).alias("rows"),
+        F.sum(n).alias("rows"),
         F.max("date").alias("max_date"),
-        F.count_if(F.col("activity_type").isNull()).alias("untyped"),
-        *[F.count_if(F.col("date") > c).alias(f"late__{c}") for c in cutoffs],
+        F.sum(u).alias("untyped"),
+        *[F.sum(F.when(F.col("date") > c, n).otherwise(0)).alias(f"late__{c}") for c in cutoffs],
     )
     aggs = []
     for c in cutoffs:
@@ -335,7 +338,11 @@ def input_checks(spark: SparkSession, enrolments: DataFrame, log: DataFrame, sit
 
 
 def feature_checks(spark: SparkSession, features: DataFrame, log: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -> DataFrame:
-    """Rules, day bound, population and monotonicity of a long feature table."""
+    """Rules, day bound, population and monotonicity of a long feature table.
+
+    ``log`` only supplies the earliest day; any table with a ``date`` column
+    holding the log's earliest day will do.
+    """
     first_day = earliest_day(log)
     return union_reports(
         check_features(features),

@@ -36,13 +36,16 @@ def cutoff_features_job(
     """
     out = output_dir or new_output_dir(spark, "cutoff_features")
     i = load_inputs(spark, data_dir)
-    features = feat.cutoff_features(i.enrolments, i.site_visits, i.sites, cutoffs).persist()
-    tagged = quality.tag_first_cutoff(feat.enrich_log(i.site_visits.where(F.col("date") <= max(cutoffs)), i.sites), cutoffs)
-    leak = quality.check_leakage(tagged, cutoffs)
+    # The log is scanned once: the per-(entity, day) aggregate feeds the
+    # features, the leakage check and the earliest day of the bound check.
+    enriched = feat.enrich_log(i.site_visits.where(F.col("date") <= max(cutoffs)), i.sites)
+    daily = feat.daily_activity(enriched).persist()
+    features = feat.features_from_daily(feat.labelled_entities(i.enrolments), daily, cutoffs).persist()
+    leak = quality.check_leakage(quality.tag_first_cutoff(daily, cutoffs), cutoffs, rows="rows", untyped="untyped_rows")
     leak_report = leak.select(
         F.lit("no_late_rows").alias("check"), F.col("cutoff").cast("string").alias("scope"), F.col("late_rows").alias("violations")
     ).withColumn("passed", F.col("violations") == 0)
-    report = quality.union_reports(leak_report, quality.feature_checks(spark, features, i.site_visits, cutoffs)).persist()
+    report = quality.union_reports(leak_report, quality.feature_checks(spark, features, daily, cutoffs)).persist()
     if strict:
         quality.raise_on_failure(report)
     write_table(report, f"{out}/checks")
@@ -51,6 +54,7 @@ def cutoff_features_job(
     write_table(profile.feature_catalog(written, read_feature_notes(spark, data_dir)), f"{out}/catalogue")
     write_table(profile.cutoff_summary(written), f"{out}/summary")
     features.unpersist()
+    daily.unpersist()
     report.unpersist()
     return written.select(*feat.FEATURE_TABLE_COLUMNS)
 
