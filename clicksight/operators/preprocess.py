@@ -162,8 +162,8 @@ def class_weights(features: DataFrame, group: Sequence[str] = ("cutoff",), label
                     F.struct(
                         F.lit(k).alias(label),
                         F.col(f"__n{k}").cast("bigint").alias("rows"),
-                        (F.col("__n") / (2.0 * F.col(f"__n{k}"))).alias("weight"),
-                        (largest / F.col(f"__n{k}").cast("double")).alias("weight_largest"),
+                        F.try_divide(F.col("__n").cast("double"), 2.0 * F.col(f"__n{k}")).alias("weight"),
+                        F.try_divide(largest.cast("double"), F.col(f"__n{k}").cast("double")).alias("weight_largest"),
                     )
                     for k in (0, 1)
                 ]
@@ -227,13 +227,14 @@ def target_encode(
     N, S = float(tot["N"] or 0), float(tot["S"] or 0)
 
     def enc(n_c, s_c, n, s):
-        # Binary labels: variance = p (1 - p).
-        m = s / n
+        # Binary labels: variance = p (1 - p). Divisions return NULL on a zero
+        # divisor (a category may have no rows outside a row's own fold).
+        m = F.try_divide(s, n)
         v = m * (1 - m)
-        m_c = s_c / n_c
+        m_c = F.try_divide(s_c, n_c)
         v_c = m_c * (1 - m_c)
-        w = (n_c * v) / (n_c * v + v_c)
-        return F.when(n_c.isNull() | (n_c == 0) | ((n_c * v + v_c) == 0), m).otherwise(w * m_c + (1 - w) * m)
+        w = F.try_divide(n_c * v, n_c * v + v_c)
+        return F.when(w.isNull() | m_c.isNull(), m).otherwise(w * m_c + (1 - w) * m)
 
     # Out-of-fold statistics per (attribute, value, fold).
     folds = fold_tot.select(F.col("fold"), F.col("n").alias("fn"), F.col("s").alias("fs"))
