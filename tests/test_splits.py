@@ -12,6 +12,7 @@ def test_quota_sizes_match_published_counts():
 
 
 def _frame(spark, n=1003):
+    # Made-up keys and labels for this test.
     return spark.range(n).select(
         F.lit("M").alias("code_module"), F.lit("P").alias("code_presentation"), F.col("id").alias("id_student"),
         (F.col("id") % 3 == 0).cast("int").alias("label"), (F.col("id") % 2).cast("int").alias("cutoff"),
