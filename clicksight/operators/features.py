@@ -374,3 +374,25 @@ def feature_groups(spark: SparkSession, features: DataFrame) -> DataFrame:
             rows.append((g, i + 1, c))
     schema = "group_name string, position int, column_name string"
     return spark.createDataFrame(rows, schema)
+
+
+def select_features(features: DataFrame, keep_course: bool = False, keys: Sequence[str] = ENTITY_KEYS) -> list[str]:
+    """Feature columns of a feature table: everything but keys, cutoff and
+    label. With ``keep_course`` the module and presentation stay as features."""
+    course = ("code_module", "code_presentation") if keep_course else ()
+    drop = set(keys) | {"cutoff", "label", "target"}
+    return [c for c in features.columns if c not in drop or c in course]
+
+
+def column_roles(df: DataFrame, columns: Sequence[str], categorical: Sequence[str] = ()) -> tuple[list[str], list[str]]:
+    """Split ``columns`` into numeric and categorical by type; names in
+    ``categorical`` are categorical whatever their type (booleans too)."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    numeric, cats = [], []
+    for c in columns:
+        t = types[c]
+        if c in categorical or isinstance(t, (T.StringType, T.BooleanType)):
+            cats.append(c)
+        elif isinstance(t, T.NumericType):
+            numeric.append(c)
+    return numeric, cats

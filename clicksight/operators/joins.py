@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +18,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def left_join_keep_all(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast_right: bool = True
-) -> DataFrame:
-    """Many-to-one left join on ``keys``; the right side is broadcast when small enough."""
-    r = bounded_broadcast(right) if broadcast_right else right
-    return left.join(r, list(keys), "left")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicksight.operators.features import (
-    ACTIVITY_COLUMNS,
     ACTIVITY_TYPES,
     CATEGORICALS,
     CUTOFFS,
@@ -351,5 +350,3 @@ def feature_checks(spark: SparkSession, features: DataFrame, log: DataFrame, cut
         check_monotonic(spark, features, cutoffs),
     )
 
-
-ACTIVITY_FEATURES = ACTIVITY_COLUMNS

@@ -250,7 +250,3 @@ def fit_params(params: dict) -> dict:
 
 def recipe_for_point(recipe: Recipe, point: dict) -> Recipe:
     return recipe.with_params(**fit_params(point))
-
-
-def feature_columns(recipe: Recipe) -> Sequence[str]:
-    return [c for c in recipe.features]
