@@ -29,6 +29,7 @@ def prefix_sums(
     value_cols: Sequence[str],
     n_buckets: int = DEFAULT_BUCKETS,
     suffix: str = "_cum",
+    uniform_hash: bool = False,
 ) -> DataFrame:
     """Add ``<value><suffix>``: the inclusive running sum of each value column
     within each group, in ascending order of ``order_cols``.
@@ -36,6 +37,9 @@ def prefix_sums(
     The first order column must be numeric; it decides the bucket. Later
     order columns only break ties inside a bucket, so the running sums are
     row-wise: give a total order when ties must not share a position.
+
+    With ``uniform_hash`` the first order column is a uniform 64-bit hash,
+    and its top bits give equal-sized range buckets without a quantile pass.
     """
     group_cols = list(group_cols)
     drop_group = False
@@ -44,13 +48,18 @@ def prefix_sums(
         group_cols = [GROUP_PLACEHOLDER]
         drop_group = True
     lead = order_cols[0]
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.groupBy(*group_cols).agg(
-        F.percentile_approx(F.col(lead).cast("double"), probs, 10_000).alias("__bounds")
-    )
-    tagged = df.join(bounds, group_cols, "inner").withColumn(
-        "__bucket", F.size(F.filter("__bounds", lambda b: b < F.col(lead).cast("double")))
-    ).drop("__bounds")
+    if uniform_hash:
+        bits = max(1, (n_buckets - 1).bit_length())
+        # Arithmetic shift keeps the order of signed hashes; buckets 0 .. 2^bits - 1.
+        tagged = df.withColumn("__bucket", F.shiftright(F.col(lead), 64 - bits) + F.lit(1 << (bits - 1)))
+    else:
+        probs = [i / n_buckets for i in range(1, n_buckets)]
+        bounds = df.groupBy(*group_cols).agg(
+            F.percentile_approx(F.col(lead).cast("double"), probs, 10_000).alias("__bounds")
+        )
+        tagged = df.join(bounds, group_cols, "inner").withColumn(
+            "__bucket", F.size(F.filter("__bounds", lambda b: b < F.col(lead).cast("double")))
+        ).drop("__bounds")
 
     totals = tagged.groupBy(*group_cols, "__bucket").agg(*[F.sum(v).alias(f"__tot_{v}") for v in value_cols])
     # One row per group and bucket: a small table, however large the input.

@@ -276,7 +276,7 @@ def ordered_target_stats(
     long = _long_categories(filled, keys, categorical, [fit_flag, label])
     fit = long.where(F.col(fit_flag)).withColumn("__h", F.xxhash64(F.lit(int(seed)), F.lit("ordered"), *[F.col(k) for k in keys]))
     fit = fit.withColumn("__one", F.lit(1)).withColumn("__pos", F.col(label).cast("long"))
-    ranked = prefix_sums(fit, ["attribute", "value"], ["__h", *keys], ["__one", "__pos"])
+    ranked = prefix_sums(fit, ["attribute", "value"], ["__h", *keys], ["__one", "__pos"], uniform_hash=True)
     fit_enc = ranked.select(
         *keys, "attribute", F.lit(True).alias("fit_row"),
         ((F.col("__pos_cum") - F.col("__pos") + F.lit(prior)) / (F.col("__one_cum") - 1 + F.lit(1.0))).alias("encoding"),

@@ -25,7 +25,7 @@ def seeded_rank(
     """1-based rank of each row in a seeded pseudo-random order within ``group``."""
     h = F.xxhash64(F.lit(int(seed)), F.lit(salt), *[F.col(k) for k in keys])
     tagged = df.withColumn("__h", h).withColumn("__one", F.lit(1))
-    ranked = prefix_sums(tagged, group, ["__h", *keys], ["__one"])
+    ranked = prefix_sums(tagged, group, ["__h", *keys], ["__one"], uniform_hash=True)
     return ranked.withColumnRenamed("__one_cum", rank_col).drop("__h", "__one")
 
 

@@ -81,3 +81,10 @@ def test_fold_summary_uses_population_deviation(spark):
     per = spark.createDataFrame([(1, 0.5), (1, 1.0)], "cutoff int, auc double")
     r = ev.summarize_folds(per, ["cutoff"], ["auc"]).first()
     assert r.auc_mean == pytest.approx(0.75) and r.auc_std == pytest.approx(0.25)
+
+
+def test_hash_buckets_give_the_same_running_sums(spark):
+    df = spark.range(0, 3000).select(F.xxhash64(F.lit(5), "id").alias("h"), (F.col("id") % 2).alias("g"), F.lit(1).alias("one"))
+    a = {r.h: r.one_cum for r in prefix_sums(df, ["g"], ["h"], ["one"], n_buckets=8).collect()}
+    b = {r.h: r.one_cum for r in prefix_sums(df, ["g"], ["h"], ["one"], n_buckets=8, uniform_hash=True).collect()}
+    assert a == b
