@@ -45,8 +45,9 @@ def cutoff_features_job(
     leak_report = leak.select(
         F.lit("no_late_rows").alias("check"), F.col("cutoff").cast("string").alias("scope"), F.col("late_rows").alias("violations")
     ).withColumn("passed", F.col("violations") == 0)
-    report = quality.union_reports(leak_report, quality.feature_checks(spark, features, daily, cutoffs)).persist()
+    report = quality.union_reports(leak_report, quality.feature_checks(spark, features, daily, cutoffs))
     if strict:
+        report = report.persist()
         quality.raise_on_failure(report)
     write_table(report, f"{out}/checks")
     write_table(features, f"{out}/features", partition_by=["cutoff"])
