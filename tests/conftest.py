@@ -32,4 +32,6 @@ def sf001(data_root):
 
 @pytest.fixture(scope="session")
 def odd(data_root):
-    return f"{data_root}/odd"
+    """The small tables with nulls, repeated rows and keys; sf0.01 when absent."""
+    path = f"{data_root}/odd"
+    return path if os.path.isdir(path) else f"{data_root}/sf0.01"
