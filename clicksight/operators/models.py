@@ -29,6 +29,21 @@ VECTOR_COL = "__vec"
 # Largest number of independent fits run at once (each is its own Spark job).
 PARALLEL_FITS = 8
 
+# Driver heap per concurrent fit: each fit keeps its own cached data,
+# broadcasts and job bookkeeping on the driver.
+HEAP_PER_FIT = 512 * 1024 * 1024
+
+
+def fit_parallelism(spark=None) -> int:
+    """Concurrent fits the driver's heap allows, at most ``PARALLEL_FITS``."""
+    from pyspark.sql import SparkSession
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return 1
+    heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return max(1, min(PARALLEL_FITS, int(heap // HEAP_PER_FIT)))
+
 
 def as_vectors(df: DataFrame, features: str = "features") -> DataFrame:
     return df.withColumn(VECTOR_COL, array_to_vector(F.col(features)))
@@ -115,7 +130,7 @@ def bagged_logistic_fit(train: DataFrame, n_models: int = 10, C: float = 1.0, se
         sample = train.withColumn("__bw", poisson_one_weight(keys, seed, i)).where(F.col("__bw") > 0)
         return logistic(sample, "l2", C, weight="__bw", label=label)
 
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+    with ThreadPoolExecutor(fit_parallelism(train.sparkSession)) as pool:
         return list(pool.map(fit_one, range(n_models)))
 
 

@@ -25,7 +25,7 @@ from clicksight.operators.features import (
     FEATURES,
     NUMERIC_ATTRIBUTES,
 )
-from clicksight.operators.models import PARALLEL_FITS
+from clicksight.operators.models import fit_parallelism
 from clicksight.operators.splits import stratified_folds, stratified_parts
 from clicksight.plans.recipes import (
     GRIDS,
@@ -42,9 +42,11 @@ KEYS = list(ENTITY_KEYS)
 FIVE_METRICS = ("accuracy", "precision", "recall", "f1", "auc")
 
 
-def run_parallel(tasks: Sequence[Callable[[], object]], workers: int = PARALLEL_FITS) -> list:
-    """Run independent Spark fits concurrently; results keep task order."""
-    if len(tasks) <= 1:
+def run_parallel(tasks: Sequence[Callable[[], object]], workers: int | None = None) -> list:
+    """Run independent Spark fits concurrently (as many as the driver heap
+    allows); results keep task order."""
+    workers = workers or fit_parallelism()
+    if len(tasks) <= 1 or workers <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(min(workers, len(tasks))) as pool:
         return list(pool.map(lambda t: t(), tasks))
