@@ -25,7 +25,7 @@ from clicksight.llm.common import free_name, n_words, row_key, saved
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEAT = 3.0
-BLOCK = 20_000
+BLOCK = 4_000
 LANDING = 14
 
 
