@@ -213,7 +213,8 @@ def wide_features(
         f"clicks_per_active_day{suffix}",
         F.col(f"total_clicks{suffix}").cast("double") / F.col(f"active_days{suffix}").cast("double"),
     )
-    base_cols = [c for c in entities.columns if c != "target"] + ["target"]
+    base_cols = [*ENTITY_KEYS, *CATEGORICALS, *NUMERIC_ATTRIBUTES]
+    base_cols += [c for c in entities.columns if c not in (*base_cols, "target")] + ["target"]
     activity_cols = (
         [f"total_clicks{suffix}", f"active_days{suffix}", f"unique_sites{suffix}"]
         + [f"{t}_clicks{suffix}" for t in named_types]

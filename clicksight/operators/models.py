@@ -21,10 +21,13 @@ from pyspark.ml.classification import (
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicksight.operators.features import ENTITY_KEYS
 
 VECTOR_COL = "__vec"
+# Scored rows whose distances to a block of fit rows are computed at once.
+KNN_SLICE = 64
 
 # Largest number of independent fits run at once (each is its own Spark job).
 PARALLEL_FITS = 8
@@ -53,11 +56,15 @@ def training_frame(df: DataFrame, rows_per_partition: int = 200_000) -> DataFram
     """Size the partitions of a training table to its row count.
 
     Iterative learners run one Spark stage per step, so tiny partitions
-    cost scheduling time and huge ones cost memory.
+    cost scheduling time and huge ones cost memory. Learners that sample do so
+    by row position, so rows are placed and sorted by their plain columns: the
+    same rows and seed then give the same model under any partitioning before.
     """
     n = df.count()
     parts = max(1, math.ceil(n / rows_per_partition))
-    return df.repartition(parts)
+    plain = [f.name for f in df.schema if isinstance(f.dataType, (T.StringType, T.IntegralType, T.BooleanType))]
+    order = [F.xxhash64(*plain), *plain] if plain else [F.xxhash64(*df.columns)]
+    return df.repartition(parts, *order).sortWithinPartitions(*order)
 
 
 def probability_of_one(model, df: DataFrame, out: str = "score") -> DataFrame:
@@ -300,10 +307,11 @@ def knn_scores(
             return pd.DataFrame(columns=cols)
         A = np.stack(right[features].to_numpy())  # scored rows
         B = np.stack(left[features].to_numpy())   # fit rows
-        if manhattan:
-            D = np.abs(A[:, None, :] - B[None, :, :]).sum(axis=2)
-        else:
-            D = np.sqrt(np.maximum(((A[:, None, :] - B[None, :, :]) ** 2).sum(axis=2), 0.0))
+        D = np.empty((len(A), len(B)))
+        # A slice of scored rows at a time bounds the array of differences.
+        for start in range(0, len(A), KNN_SLICE):
+            diff = A[start : start + KNN_SLICE, None, :] - B[None, :, :]
+            D[start : start + KNN_SLICE] = np.abs(diff).sum(axis=2) if manhattan else np.sqrt((diff**2).sum(axis=2))
         # Order fit rows by key once, so a stable sort on distance breaks ties by key.
         order = np.lexsort([left[c].to_numpy() for c in reversed(keys)])
         D = D[:, order]

@@ -302,21 +302,13 @@ def refit_final(spark: SparkSession, features: DataFrame, chosen: dict, threshol
 
 # Ablations ----------------------------------------------------------------
 
-def drop_configurations(columns: Sequence[str] = FEATURES) -> list[tuple[str, list[str]]]:
-    """Baseline, four group drops and one drop per entity attribute."""
-    demo = [c for c in CATEGORICALS + NUMERIC_ATTRIBUTES if c in columns]
-    base = [c for c in ("total_clicks", "active_days") if c in columns]
-    types = [c for c in FEATURE_GROUPS["per_type"] if c in columns]
-    allc = list(columns)
-    configs = [
-        ("baseline", allc),
-        ("drop_demographics", [c for c in allc if c not in demo]),
-        ("drop_activity", [c for c in allc if c not in base + types]),
-        ("drop_activity_types", [c for c in allc if c not in types]),
-        ("drop_totals", [c for c in allc if c not in base]),
-    ]
-    configs += [(f"drop_{c}", [x for x in allc if x != c]) for c in demo]
-    return configs
+def without_features() -> dict[str, tuple[str, ...]]:
+    """What each ablation leaves out: nothing, a family of features, or one attribute."""
+    attributes = (*CATEGORICALS, *NUMERIC_ATTRIBUTES)
+    per_type = tuple(FEATURE_GROUPS["per_type"])
+    totals = tuple(c for c in ACTIVITY_COLUMNS if c not in per_type)
+    families = {"attributes": attributes, "all_activity": totals + per_type, "activity_by_type": per_type, "activity_totals": totals}
+    return {"baseline": ()} | {f"no_{name}": left_out for name, left_out in (families | {a: (a,) for a in attributes}).items()}
 
 
 def feature_drop_ablation(spark: SparkSession, features: DataFrame, num_trees: int = 200, k: int = 5, seed: int = 42) -> DataFrame:
@@ -325,7 +317,8 @@ def feature_drop_ablation(spark: SparkSession, features: DataFrame, num_trees: i
     from clicksight.operators.reports import baseline_delta
 
     rows = []
-    for name, cols in drop_configurations():
+    for name, left_out in without_features().items():
+        cols = [c for c in FEATURES if c not in left_out]
         r = Recipe(name, "forest", {"num_trees": num_trees, "max_depth": 30, "min_leaf": 1, "balanced": True}, tuple(cols))
         s = threshold_cv(spark, features, r, k, seed).withColumn("configuration", F.lit(name))
         rows.append(s)
@@ -383,18 +376,34 @@ def feature_set_ablation(spark: SparkSession, features: DataFrame, params: dict
     )
 
 
+# Fixed settings per kind of model, compared with the baselines.
+PRESETS = {
+    "calibrated_forest": {"calibrated_forest": {"num_trees": 100, "max_depth": 10, "min_leaf": 2, "cv": 5, "balanced": True}},
+    "categorical_boosting": {"boosting_categorical": {"rounds": 300, "max_depth": 6, "learning_rate": 0.05, "balanced": True}},
+    "forest": {
+        f"forest_{trees}_trees": {"num_trees": trees, "max_depth": 30, "min_leaf": 1, "balanced": True} for trees in (100, 200)
+    },
+    "gbt": {
+        f"boosting_depth_{depth}": {"rounds": rounds, "learning_rate": rate, "max_depth": depth, "subsample": 1.0}
+        for depth, rounds, rate in ((3, 200, 0.1), (5, 100, 0.1), (6, 200, 0.3))
+    },
+    "knn": {"nearest_5": {"k": 5}},
+    "logistic": {"logistic_balanced": {"penalty": "l2", "balanced": True}},
+}
+PREPARATION = {
+    "categorical_boosting": "constant imputation, ordered target statistics",
+    "knn": "median/mode imputation, one-hot encoding, standard scaling",
+    "logistic": "median/mode imputation, one-hot encoding, standard scaling",
+}
+
+
 def preset_recipes() -> list[Recipe]:
-    """Nine fixed presets compared with the baselines."""
+    """One recipe per preset; trees take ordinal codes unless stated otherwise."""
+    usual = "median imputation, ordinal encoding, standard scaling"
     return [
-        Recipe("LR_weighted_onehot", "logistic", {"penalty": "l2", "balanced": True}, description="median/mode imputation, one-hot encoding, standard scaling"),
-        Recipe("RandomForest_ordinal", "forest", {"num_trees": 200, "max_depth": 30, "min_leaf": 1, "balanced": True}, description="median imputation, ordinal encoding, standard scaling"),
-        Recipe("GradientBoosting_ordinal", "gbt", {"rounds": 200, "learning_rate": 0.1, "max_depth": 3, "subsample": 1.0}, description="median imputation, ordinal encoding, standard scaling"),
-        Recipe("RF_calibrated", "calibrated_forest", {"num_trees": 100, "max_depth": 10, "min_leaf": 2, "cv": 5, "balanced": True}, description="median imputation, ordinal encoding, standard scaling"),
-        Recipe("GBM_depth5", "gbt", {"rounds": 100, "learning_rate": 0.1, "max_depth": 5, "subsample": 1.0}, description="median imputation, ordinal encoding, standard scaling"),
-        Recipe("RF_weighted", "forest", {"num_trees": 100, "max_depth": 30, "min_leaf": 1, "balanced": True}, description="median imputation, ordinal encoding, standard scaling"),
-        Recipe("KNN_5", "knn", {"k": 5}, description="median/mode imputation, one-hot encoding, standard scaling"),
-        Recipe("Boosting_subsampled", "gbt", {"rounds": 200, "learning_rate": 0.3, "max_depth": 6, "subsample": 1.0}, description="median imputation, ordinal encoding, standard scaling"),
-        Recipe("Boosting_categorical", "categorical_boosting", {"rounds": 300, "max_depth": 6, "learning_rate": 0.05, "balanced": True}, description="constant imputation, ordered target statistics"),
+        Recipe(name, kind, settings, description=PREPARATION.get(kind, usual))
+        for kind, presets in PRESETS.items()
+        for name, settings in presets.items()
     ]
 
 

@@ -246,11 +246,15 @@ def calibrate_cv_job(spark, data_dir, cutoff: int = CUTOFF, folds: int = 3, num_
 
 def calibrate_prefit_job(spark, data_dir, cutoff: int = CUTOFF, rounds: int = 500, max_depth: int = 6, seed: int = 42):
     """Boosting on 80% of fit rows, Platt scaling with smoothed targets on the other 20%."""
-    rows = categorical_boosting_rows(modelling_rows(spark, data_dir, cutoff), seed=seed)
-    fit = materialize(stratified_parts(spark, rows.where(F.col("fit_row")), (("calibration", 0.2),), "core", group=(), seed=seed))
-    model = M.gradient_boosting(fit.where(F.col("split") == "core"), rounds, 0.05, max_depth, 1.0, weight="weight", seed=seed)
-    a, b = M.platt_fit(M.probability_of_one(model, fit.where(F.col("split") == "calibration")))
-    return M.apply_platt(M.probability_of_one(model, rows.where(~F.col("fit_row"))), a, b).select(*SCORE_COLUMNS)
+    known = modelling_rows(spark, data_dir, cutoff)
+    parts = stratified_parts(spark, known.where(F.col("fit_row")), (("calibration", 0.2),), "core", group=(), seed=seed)
+    parts = materialize(parts.unionByName(known.where(~F.col("fit_row")).withColumn("split", F.lit("scored"))))
+    # Encodings and weights are learnt after the split, from core rows only.
+    encoded = categorical_boosting_rows(parts.withColumn("fit_row", F.col("split") == "core").drop("split"), seed=seed)
+    rows = materialize(encoded.join(parts.select(*ENTITY_KEYS, "split"), list(ENTITY_KEYS)))
+    model = M.gradient_boosting(rows.where(F.col("fit_row")), rounds, 0.05, max_depth, 1.0, weight="weight", seed=seed)
+    a, b = M.platt_fit(M.probability_of_one(model, rows.where(F.col("split") == "calibration")))
+    return M.apply_platt(M.probability_of_one(model, rows.where(F.col("split") == "scored")), a, b).select(*SCORE_COLUMNS)
 
 
 # Bundles ------------------------------------------------------------------

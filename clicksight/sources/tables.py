@@ -67,6 +67,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def check_stored_schema(name: str, stored: T.StructType, declared: T.StructType) -> None:
+    """Raise if a declared column is absent or neither of its type nor, like it, a whole number."""
+    types = {field.name: field.dataType for field in stored}
+    wrong = [
+        field.name
+        for field in declared
+        if types.get(field.name) != field.dataType
+        and not (isinstance(field.dataType, T.IntegralType) and isinstance(types.get(field.name), T.IntegralType))
+    ]
+    if wrong:
+        raise ValueError(f"table {name}: columns missing or of another type: {', '.join(wrong)}")
+
+
 def read_table(
     spark: SparkSession,
     data_dir: str,
@@ -74,9 +87,14 @@ def read_table(
     schema: T.StructType | None = None,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, with a declared schema when given."""
+    """Read ``<data_dir>/<name>.parquet``, with a declared schema when given.
+
+    Spark fills a declared column that the files lack with nulls, so the stored
+    schema is compared first; a missing or differently typed column raises.
+    """
     reader = spark.read
     if schema is not None:
+        check_stored_schema(name, spark.read.parquet(table_path(data_dir, name)).schema, schema)
         reader = reader.schema(schema)
     df = reader.parquet(table_path(data_dir, name))
     if columns is not None:
