@@ -19,6 +19,7 @@ import re
 import zlib
 from collections import Counter
 from dataclasses import dataclass
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -167,13 +168,18 @@ def train(labelled: DataFrame, max_docs: int = TRAIN_DOCUMENTS) -> Model:
     rows = []
     for label, limit in ((1, max_docs), (0, 2 * max_docs)):
         rows += labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(limit).collect()
-    documents = [(row.toxic, sentences_of(row.text or "")) for row in rows]
+    # Interned words keep one copy of each; the texts themselves are let go.
+    documents = [(row.toxic, [list(map(intern, sentence)) for sentence in sentences_of(row.text or "")]) for row in rows]
+    rows.clear()
     stems = toxic_stems(documents)
     marked = {bucket(stem) for stem in stems}
-    sentences = [(toxic, [feature(word, stems) for word in sentence]) for toxic, own in documents for sentence in own if sentence]
-    words = np.array([word for _, sentence in sentences for word in sentence], int)
-    toxic = np.array([int(label and word in marked) for label, sentence in sentences for word in sentence], int)
-    return Model(stems, *train_chain(words, toxic, np.array([len(sentence) for _, sentence in sentences], int)))
+    sentences = [(toxic, sentence) for toxic, own in documents for sentence in own if sentence]
+    lengths = np.array([len(sentence) for _, sentence in sentences], int)
+    words = np.fromiter((feature(word, stems) for _, sentence in sentences for word in sentence), int, lengths.sum())
+    toxic = np.repeat(np.array([label for label, _ in sentences], int), lengths) * np.isin(words, list(marked))
+    documents.clear()
+    sentences.clear()
+    return Model(stems, *train_chain(words, toxic, lengths))
 
 
 def tag_texts(texts: list[str], model: Model, cache: dict[str, float]) -> tuple[list[float], list[list[tuple[int, int]]]]:
