@@ -163,11 +163,22 @@ def sentences_of(text: str) -> list[list[str]]:
     return [TOKEN.findall(sentence) for sentence in SENTENCE_END.split(text.lower())]
 
 
-def train(labelled: DataFrame, max_docs: int = TRAIN_DOCUMENTS) -> Model:
-    """Fit the chain on rows of (text, toxic): at most ``max_docs`` toxic and twice as many clean ones, in hash order."""
-    rows = []
-    for label, limit in ((1, max_docs), (0, 2 * max_docs)):
-        rows += labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(limit).collect()
+def training_rows(docs: DataFrame, labels: DataFrame, max_docs: int = TRAIN_DOCUMENTS) -> DataFrame:
+    """(text, toxic) of at most ``max_docs`` toxic documents and twice as many clean ones, in hash order.
+
+    They are chosen by id and hash, so no other texts are moved. Repeated rows count once.
+    """
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    known = keyed.select("doc_id", "text_hash").join(labels, "doc_id").distinct()
+    toxic, clean = (known.where(F.col("toxic") == label).orderBy("text_hash", "doc_id").limit(n) for label, n in ((1, max_docs), (0, 2 * max_docs)))
+    chosen = F.broadcast(saved(toxic.unionByName(clean), "toxic-sample"))
+    rows = keyed.join(chosen, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+    return rows.orderBy(F.desc("toxic"), "text_hash", "doc_id").select("text", "toxic")
+
+
+def train(labelled: DataFrame) -> Model:
+    """Fit the chain on a bounded number of rows of (text, toxic)."""
+    rows = labelled.collect()
     # Interned words keep one copy of each; the texts themselves are let go.
     documents = [(row.toxic, [list(map(intern, sentence)) for sentence in sentences_of(row.text or "")]) for row in rows]
     rows.clear()
@@ -248,8 +259,7 @@ def toxicity_scores(docs: DataFrame, labelled_ids: DataFrame) -> DataFrame:
     Returns (row_key, score, expected, spans).
     """
     labels = labelled_ids.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    labelled = saved(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"), "toxic-labelled")
-    tags = saved(tagged(docs, train(labelled)), "toxic-tags")
+    tags = saved(tagged(docs, train(training_rows(docs, labels))), "toxic-tags")
     value = F.round(F.log1p("expected"), 2)
     counts = tags.join(labels, F.col("row_key.doc_id") == F.col("doc_id")).groupBy(value.alias("x")).agg(F.sum("toxic"), F.count("toxic"))
     bias, slope = calibrate([tuple(row) for row in counts.collect()])
