@@ -1,4 +1,4 @@
-"""Experiment workflows: cross-validation, tuning, benchmarks and ablations.
+"""Experiment workflows on all rows: cross-validation, search and the baseline benchmark.
 
 The driver program loops over experiment specifications (cutoffs, recipes,
 folds, candidates); every fit is a distributed Spark job, and independent
@@ -18,23 +18,16 @@ from pyspark.sql import functions as F
 
 from clicksight.operators import evaluation as ev
 from clicksight.operators.features import (
-    ACTIVITY_COLUMNS,
-    CATEGORICALS,
     ENTITY_KEYS,
-    FEATURE_GROUPS,
     FEATURES,
-    NUMERIC_ATTRIBUTES,
 )
 from clicksight.operators.models import fit_parallelism
 from clicksight.operators.splits import stratified_folds, stratified_parts
 from clicksight.plans.recipes import (
-    GRIDS,
     Recipe,
     baseline_recipes,
     fit_recipe,
     grid_points,
-    recipe_for_point,
-    tuned_recipes,
 )
 from clicksight.session import materialize
 
@@ -161,7 +154,7 @@ def random_search(
 
     def task(i, f):
         def run():
-            fitted = fit_recipe(recipe_for_point(recipe, cands[i]), folded.where(F.col("fold") != f).drop("fold"))
+            fitted = fit_recipe(recipe.with_params(**cands[i]), folded.where(F.col("fold") != f).drop("fold"))
             return fitted.score(folded.where(F.col("fold") == f).drop("fold")).select("label", "score").withColumns(
                 {"cand": F.lit(i), "fold": F.lit(f)}
             )
@@ -173,7 +166,7 @@ def random_search(
     best = max(range(len(cands)), key=lambda i: (means.get(i) if means.get(i) is not None else -1.0, -i))
     rows = [(json.dumps(c, sort_keys=True), means.get(i), i == best) for i, c in enumerate(cands)]
     table = spark.createDataFrame(rows, "params string, mean_cv_auc double, chosen boolean")
-    chosen = recipe_for_point(recipe, cands[best])
+    chosen = recipe.with_params(**cands[best])
     return table, fit_recipe(chosen, _cols(train, recipe)), cands[best]
 
 
@@ -225,192 +218,3 @@ def baseline_benchmark(
 def nested_split(spark: SparkSession, features: DataFrame, seed: int = 42) -> DataFrame:
     """60/20/20 train/validation/test per cutoff, stratified and seeded."""
     return stratified_parts(spark, features, (("test", 0.2), ("validation", 0.25)), "train", ["cutoff"], seed=seed)
-
-
-def tuned_benchmark(
-    spark: SparkSession,
-    features: DataFrame,
-    recipes: Sequence[Recipe] | None = None,
-    grids: dict | None = None,
-    n_iter: int = 4,
-    seed: int = 42,
-    cv_folds: int = 3,
-):
-    """Search on train, threshold on validation, metrics on test, CV on train
-    plus validation, for every cutoff and tuned recipe.
-
-    Returns (results, test predictions, chosen recipes by (cutoff, model)).
-    """
-    import json
-
-    recipes = list(recipes or tuned_recipes())
-    grids = grids or GRIDS
-    split = materialize(nested_split(spark, features, seed))
-    cutoffs = _values(split, "cutoff")
-
-    def task(c, r):
-        def run():
-            part = split.where(F.col("cutoff") == c)
-            _, fitted, point = random_search(spark, part.where(F.col("split") == "train"), r, grids[r.name], n_iter, 3, seed)
-            t = best_threshold_value(fitted.score(_cols(part.where(F.col("split") == "validation"), r)))
-            test = fitted.score(_cols(part.where(F.col("split") == "test"), r)).select(*KEYS, "label", "score")
-            chosen = recipe_for_point(r, point)
-            dev = part.where(F.col("split") != "test").drop("split").withColumn("cutoff", F.lit(c))
-            cv = cross_validate(_cols(dev, r).withColumn("cutoff", F.lit(c)), chosen, cv_folds, 0.5, seed).first()
-            info = (c, r.name, json.dumps(point, sort_keys=True), t, *[cv[f"{m}_mean"] for m in FIVE_METRICS])
-            return info, test.withColumns({"cutoff": F.lit(c), "model": F.lit(r.name), "threshold": F.lit(t)}), chosen
-        return run
-
-    outs = run_parallel([task(c, r) for c in cutoffs for r in recipes])
-    pred = materialize(_union([o[1] for o in outs]))
-    info = spark.createDataFrame(
-        [o[0] for o in outs],
-        "cutoff int, model string, params string, threshold double, "
-        + ", ".join(f"cv_{m} double" for m in FIVE_METRICS),
-    )
-    test = _metric_table(pred, ["cutoff", "model"], None).select(
-        "cutoff", "model", *[F.col(m).alias(f"test_{m}") for m in FIVE_METRICS]
-    )
-    results = info.join(test, ["cutoff", "model"]).select(
-        "cutoff", "model", "params", "threshold", *[f"test_{m}" for m in FIVE_METRICS], *[f"cv_{m}" for m in FIVE_METRICS]
-    )
-    chosen = {(o[0][0], o[0][1]): o[2] for o in outs}
-    return results, pred, chosen
-
-
-def refit_final(spark: SparkSession, features: DataFrame, chosen: dict, thresholds: dict, seed: int = 42, save: Callable | None = None) -> DataFrame:
-    """Refit each chosen recipe on train plus validation, keeping its threshold.
-
-    ``save(cutoff, model, fitted, threshold)`` stores each refitted model.
-    """
-    split = materialize(nested_split(spark, features, seed))
-
-    def task(key):
-        c, name = key
-        def run():
-            r = chosen[key]
-            dev = split.where((F.col("cutoff") == c) & (F.col("split") != "test"))
-            fitted = fit_recipe(r, _cols(dev, r))
-            if save is not None:
-                save(c, name, fitted, thresholds[key])
-            return (c, name, dev.count(), float(thresholds[key]), "train+validation")
-        return run
-
-    rows = run_parallel([task(k) for k in sorted(chosen)])
-    return spark.createDataFrame(rows, "cutoff int, model string, n_fit bigint, threshold double, fitted_on string")
-
-
-# Ablations ----------------------------------------------------------------
-
-def without_features() -> dict[str, tuple[str, ...]]:
-    """What each ablation leaves out: nothing, a family of features, or one attribute."""
-    attributes = (*CATEGORICALS, *NUMERIC_ATTRIBUTES)
-    per_type = tuple(FEATURE_GROUPS["per_type"])
-    totals = tuple(c for c in ACTIVITY_COLUMNS if c not in per_type)
-    families = {"attributes": attributes, "all_activity": totals + per_type, "activity_by_type": per_type, "activity_totals": totals}
-    return {"baseline": ()} | {f"no_{name}": left_out for name, left_out in (families | {a: (a,) for a in attributes}).items()}
-
-
-def feature_drop_ablation(spark: SparkSession, features: DataFrame, num_trees: int = 200, k: int = 5, seed: int = 42) -> DataFrame:
-    """Fold-tuned CV of a class-balanced forest for each drop configuration;
-    deltas of the five metric means from the baseline, per cutoff."""
-    from clicksight.operators.reports import baseline_delta
-
-    rows = []
-    for name, left_out in without_features().items():
-        cols = [c for c in FEATURES if c not in left_out]
-        r = Recipe(name, "forest", {"num_trees": num_trees, "max_depth": 30, "min_leaf": 1, "balanced": True}, tuple(cols))
-        s = threshold_cv(spark, features, r, k, seed).withColumn("configuration", F.lit(name))
-        rows.append(s)
-    summary = materialize(_union(rows))
-    means = summary.select("cutoff", "configuration", *[F.col(f"{m}_mean").alias(m) for m in FIVE_METRICS])
-    deltas = baseline_delta(means, list(FIVE_METRICS))
-    return summary.join(deltas, ["cutoff", "configuration"])
-
-
-def encoding_ablation(spark: SparkSession, features: DataFrame, k: int = 5, seed: int = 42, num_trees: int = 200) -> DataFrame:
-    """Ordinal, one-hot and target encoding under weighted logistic regression
-    and a class-balanced forest, each with fold-tuned thresholds."""
-    out = []
-    for enc in ("ordinal", "onehot", "target"):
-        for model, r in (
-            ("logistic_weighted", Recipe("logistic_weighted", "logistic", {"penalty": "l2", "balanced": True, "scale": True}, encoding=enc)),
-            ("random_forest", Recipe("random_forest", "forest", {"num_trees": num_trees, "max_depth": 30, "min_leaf": 1, "balanced": True, "scale": True}, encoding=enc)),
-        ):
-            s = threshold_cv(spark, features, r, k, seed)
-            out.append(s.withColumns({"encoding": F.lit(enc), "model": F.lit(model)}))
-    res = _union(out)
-    cols = [f"{m}_{s}" for m in FIVE_METRICS + ("threshold",) for s in ("mean", "std")]
-    return res.select("cutoff", "encoding", "model", *cols)
-
-
-FEATURE_SETS = {
-    "demographics": CATEGORICALS + NUMERIC_ATTRIBUTES,
-    "engagement": ACTIVITY_COLUMNS,
-    "all": FEATURES,
-}
-
-
-def feature_set_ablation(spark: SparkSession, features: DataFrame, params: dict | None = None, seed: int = 42) -> DataFrame:
-    """Categorical boosting on demographics only, engagement only and all
-    features: fit on train, threshold on validation, metrics on test."""
-    params = params or {"max_depth": 6, "learning_rate": 0.05, "rounds": 500}
-    split = materialize(nested_split(spark, features, seed))
-    cutoffs = _values(split, "cutoff")
-
-    def task(c, name, cols):
-        def run():
-            r = Recipe("categorical_boosting", "categorical_boosting", {**params, "balanced": True}, tuple(cols))
-            part = split.where(F.col("cutoff") == c)
-            fitted = fit_recipe(r, _cols(part.where(F.col("split") == "train"), r))
-            t = best_threshold_value(fitted.score(_cols(part.where(F.col("split") == "validation"), r)))
-            test = fitted.score(_cols(part.where(F.col("split") == "test"), r)).select("label", "score")
-            return test.withColumns({"cutoff": F.lit(c), "feature_set": F.lit(name), "n_features": F.lit(len(cols)), "threshold": F.lit(t)})
-        return run
-
-    pred = materialize(_union(run_parallel([task(c, n, cols) for c in cutoffs for n, cols in FEATURE_SETS.items()])))
-    m = _metric_table(pred, ["cutoff", "feature_set"], None)
-    meta = pred.groupBy("cutoff", "feature_set").agg(F.first("n_features").alias("n_features"), F.first("threshold").alias("threshold"))
-    return meta.join(m, ["cutoff", "feature_set"]).select(
-        "cutoff", "feature_set", F.col("n_features").cast("int"), "threshold", *FIVE_METRICS
-    )
-
-
-# Fixed settings per kind of model, compared with the baselines.
-PRESETS = {
-    "calibrated_forest": {"calibrated_forest": {"num_trees": 100, "max_depth": 10, "min_leaf": 2, "cv": 5, "balanced": True}},
-    "categorical_boosting": {"boosting_categorical": {"rounds": 300, "max_depth": 6, "learning_rate": 0.05, "balanced": True}},
-    "forest": {
-        f"forest_{trees}_trees": {"num_trees": trees, "max_depth": 30, "min_leaf": 1, "balanced": True} for trees in (100, 200)
-    },
-    "gbt": {
-        f"boosting_depth_{depth}": {"rounds": rounds, "learning_rate": rate, "max_depth": depth, "subsample": 1.0}
-        for depth, rounds, rate in ((3, 200, 0.1), (5, 100, 0.1), (6, 200, 0.3))
-    },
-    "knn": {"nearest_5": {"k": 5}},
-    "logistic": {"logistic_balanced": {"penalty": "l2", "balanced": True}},
-}
-PREPARATION = {
-    "categorical_boosting": "constant imputation, ordered target statistics",
-    "knn": "median/mode imputation, one-hot encoding, standard scaling",
-    "logistic": "median/mode imputation, one-hot encoding, standard scaling",
-}
-
-
-def preset_recipes() -> list[Recipe]:
-    """One recipe per preset; trees take ordinal codes unless stated otherwise."""
-    usual = "median imputation, ordinal encoding, standard scaling"
-    return [
-        Recipe(name, kind, settings, description=PREPARATION.get(kind, usual))
-        for kind, presets in PRESETS.items()
-        for name, settings in presets.items()
-    ]
-
-
-def cv_comparison(spark: SparkSession, features: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
-    """Fold-tuned CV of the six baselines and nine presets at every cutoff."""
-    out = []
-    for r in baseline_recipes() + preset_recipes():
-        s = threshold_cv(spark, features, r, k, seed)
-        out.append(s.withColumns({"model": F.lit(r.name), "recipe": F.lit(r.description)}))
-    return _union(out)

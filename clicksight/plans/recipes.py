@@ -10,7 +10,6 @@ labels.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -238,15 +237,3 @@ def grid_points(grid: dict) -> list[dict]:
     for k in sorted(grid):
         points = [{**p, k: v} for p in points for v in grid[k]]
     return points
-
-
-# Grid keys that MLlib has no equivalent for; they are recorded but not used.
-UNSUPPORTED_PARAMS = ("min_split", "leaf_l2")
-
-
-def fit_params(params: dict) -> dict:
-    return {k: v for k, v in params.items() if k not in UNSUPPORTED_PARAMS}
-
-
-def recipe_for_point(recipe: Recipe, point: dict) -> Recipe:
-    return recipe.with_params(**fit_params(point))
