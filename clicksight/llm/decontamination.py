@@ -3,7 +3,8 @@
 Benchmark items and documents are cut into passages of equal length, weighted by
 TF-IDF with document frequencies counted over the whole corpus, and compared in
 the latent space of a randomised singular value decomposition of the items'
-passages. A passage of a document is a candidate for an item when its cosine to
+passages. Directions are added to it until every item passage keeps nearly all
+its length there, so that exact copies stay close. A passage of a document is a candidate for an item when its cosine to
 one of the item's passages is high enough. Candidates are confirmed on the words
 themselves: item and surrounding text must share a long common subsequence, and
 most of the item's answer must be there too. So items with some words changed,
@@ -21,7 +22,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +36,11 @@ from clicksight.llm.common import free_name
 PASSAGE = 24
 STEP = 8
 RANK = 400
+MIN_KEPT = 0.95
 MIN_COSINE = 0.5
 MIN_COMMON = 0.7
 MIN_ANSWER = 0.5
-BLOCK_ITEMS = 1_000
+BLOCK_PASSAGES = 800
 BUCKETS = 1 << 17
 CACHE_WORDS = 500_000
 WORD = regex.compile(r"[\p{L}\p{N}]+")
@@ -95,9 +96,10 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
 class Items:
     """A block of benchmark items, ready for retrieval.
 
-    ``latent`` maps their ``terms`` to the latent space, where ``queries`` holds
-    their passages; ``owner`` tells which item a passage belongs to. ``weights``
-    has the IDF of each term and after them that of each word bucket.
+    ``scores`` has what one occurrence of each of their ``terms`` adds to the
+    product with each of their passages in the latent space; ``owner`` tells which
+    item a passage belongs to. ``weights`` has the IDF of each term and after them
+    that of each word bucket.
     """
 
     ids: list
@@ -105,8 +107,7 @@ class Items:
     answers: list[list[str]]
     terms: dict[str, int]
     weights: np.ndarray
-    latent: np.ndarray
-    queries: np.ndarray
+    scores: np.ndarray
     owner: np.ndarray
 
     def number(self, word: str) -> int:
@@ -114,48 +115,52 @@ class Items:
         return self.terms.get(word, len(self.terms) + bucket(word))
 
 
-def latent_space(spark: SparkSession, passages: list[tuple[list[int], list[float]]], n_terms: int, rank: int = RANK) -> np.ndarray:
-    """Leading right singular vectors (terms in rows) of the passages' TF-IDF matrix.
+def latent_space(vectors: np.ndarray) -> np.ndarray:
+    """Basis (terms in rows) of the latent space of a block's passages, given as TF-IDF vectors.
 
-    Randomised subspace iteration: each round multiplies a thin matrix by the
-    passages and back, in parallel over parts of the passages.
+    Randomised subspace iteration finds the leading singular vectors. Directions
+    are added for passages that keep less than MIN_KEPT of their length there.
     """
-    parts = spark.sparkContext.defaultParallelism
-    rows = spark.createDataFrame(passages, "terms array<int>, weights array<float>").repartition(min(parts, 4))
-    basis = np.random.default_rng(7).standard_normal((n_terms, min(rank, n_terms, len(passages)))).astype(np.float32)
+    basis = np.random.default_rng(7).standard_normal((vectors.shape[1], min(RANK, *vectors.shape))).astype(np.float32)
     for _ in range(3):
-        shared = spark.sparkContext.broadcast(basis)
-
-        def multiply(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(shared.value)
-            for batch in batches:
-                for terms, weights in zip(batch["terms"], batch["weights"]):
-                    t, w = np.asarray(terms.values), np.asarray(weights.values)
-                    np.add.at(total, t, w[:, None] * (w @ shared.value[t]))
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
-
-        products = rows.mapInArrow(multiply, "part binary").toLocalIterator()
-        basis = np.linalg.qr(sum(np.frombuffer(row.part, np.float32).reshape(basis.shape) for row in products))[0]
+        basis = np.linalg.qr(vectors.T @ (vectors @ basis))[0]
+    short = vectors[np.linalg.norm(vectors @ basis, axis=1) < MIN_KEPT * np.linalg.norm(vectors, axis=1)]
+    if len(short):
+        basis = np.linalg.qr(np.hstack([basis, (short - short @ basis @ basis.T).T]))[0]
     return basis
 
 
-def prepare(spark: SparkSession, items: list[tuple], idf: np.ndarray) -> Items | None:
+def prepare(items: list[tuple], idf: np.ndarray) -> Items | None:
     """Index a block of (item_id, text, answer); without an answer, the last sentence counts as such."""
     words = [words_of(text) for _, text, _ in items]
     answers = [words_of(answer) or words_of(regex.split(r"[.!?\n]+\s*", (text or "").rstrip(" .!?\n"))[-1]) for _, text, answer in items]
     terms = {word: i for i, word in enumerate(dict.fromkeys(word for own in words for word in own))}
     if not terms:
         return None
-    passages, owner = [], []
-    for item, own in enumerate(words):
-        for start in passage_starts(len(own)) if own else ():
-            part = own[start : start + PASSAGE]
-            passages.append(([terms[w] for w in part], [float(idf[bucket(w)]) for w in part]))
-            owner.append(item)
-    latent = latent_space(spark, passages, len(terms))
-    queries = np.array([np.array(w, np.float32) @ latent[t] for t, w in passages])
+    weights = idf[[bucket(t) for t in terms]]
+    passages = [(item, own[start : start + PASSAGE]) for item, own in enumerate(words) if own for start in passage_starts(len(own))]
+    vectors = np.zeros((len(passages), len(terms)), np.float32)
+    for vector, (_, passage) in zip(vectors, passages):
+        for word in passage:
+            vector[terms[word]] += weights[terms[word]]
+    latent = latent_space(vectors)
+    queries = vectors @ latent
     queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
-    return Items([item_id for item_id, _, _ in items], words, answers, terms, np.concatenate([idf[[bucket(t) for t in terms]], idf]), latent, queries, np.array(owner))
+    return Items([item_id for item_id, _, _ in items], words, answers, terms, np.concatenate([weights, idf]), weights[:, None] * (latent @ queries.T), np.array([item for item, _ in passages]))
+
+
+def blocks(items: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Items in blocks of at most BLOCK_PASSAGES passages; a longer item has its own block."""
+    block, size = [], 0
+    for item in items:
+        n = len(passage_starts(len(words_of(item[1]))))
+        if block and size + n > BLOCK_PASSAGES:
+            yield block
+            block, size = [], 0
+        block.append(item)
+        size += n
+    if block:
+        yield block
 
 
 def common_words(item: list[str], text: list[str]) -> int:
@@ -181,12 +186,11 @@ def candidates(numbers: np.ndarray, items: Items) -> Iterator[tuple[int, int, fl
     for some in np.array_split(close, len(close) // 512 + 1):
         if not len(some):
             continue
-        vectors = np.empty((len(some), items.latent.shape[1]), np.float32)
+        cosines = np.empty((len(some), len(items.owner)), np.float32)
         for row, passage in enumerate(some):
             own = slice(starts[passage], ends[passage])
-            used = known[own]
-            vectors[row] = weights[own][used] @ items.latent[numbers[own][used]]
-        cosines = vectors @ items.queries.T / np.sqrt(total[some])[:, None]
+            items.scores[numbers[own][known[own]]].sum(0, out=cosines[row])
+        cosines /= np.sqrt(total[some])[:, None]
         for row, query in zip(*np.nonzero(cosines >= MIN_COSINE)):
             yield int(starts[some[row]]), int(items.owner[query]), min(float(cosines[row, query]), 1.0)
 
@@ -230,8 +234,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> Column:
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     found = [F.array().cast(kind)]
     rows = benchmark.select("item_id", "text", answer).toLocalIterator()
-    for block in batched(rows, BLOCK_ITEMS):
-        items = prepare(spark, [tuple(row) for row in block], idf)
+    for block in blocks(map(tuple, rows)):
+        items = prepare(block, idf)
         if items is None:
             continue
         shared = spark.sparkContext.broadcast(items)

@@ -211,6 +211,22 @@ def test_paraphrased_benchmark_items_are_found(spark, no_docs):
     assert decontamination.without_leaks(no_docs, benchmark).count() == 0
 
 
+def test_items_of_a_large_benchmark_are_found(spark):
+    rng = random.Random(8)
+    items = [(i, prose(rng, rng.randint(20, 60), 50_000)) for i in range(1_200)]
+    documents = []
+    for i, text in items:
+        words = text.split()
+        if i % 2:
+            words[5] = "changed"
+            del words[9]
+        documents.append((i, f"{prose(rng, 30, 50_000)} {' '.join(words)} {prose(rng, 30, 50_000)}"))
+    docs = spark.createDataFrame(documents, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = docs.select("doc_id", F.explode(decontamination.leaks(docs, benchmark)).alias("leak"))
+    assert {(r.doc_id, r.leak.item_id) for r in found.collect()} == {(i, i) for i, _ in items}
+
+
 def test_chain_probabilities_match_enumeration():
     rng = np.random.default_rng(4)
     unary, transitions = rng.normal(size=6), rng.normal(size=(2, 2))
