@@ -1,14 +1,15 @@
 """Main text of web pages by removing what a site's pages share.
 
-Pages of a host are cut into element subtrees. Spark counts, per host, on how
-many different pages each subtree occurs; one that recurs on many of them is
-part of the site's template and is deleted. Elements whose tag or class says
-that they are no content (menus, forms, adverts, comments) go as well, since a
-host with few pages shows no template. Where a page marks its article, only
-that is read, and its text blocks stay even if other articles repeat them.
-
-Null pages give empty text. Repeated pages count once as evidence for a
-template and are extracted one by one.
+Pages of a host are cut into element subtrees, from whole sections down to
+single paragraphs and list items; inline elements stay with their sentence.
+Spark counts, per host, on how many different pages each subtree occurs; one
+that recurs on many of them is part of the site's template and is deleted, also
+inside articles. Elements whose tag or class says that they are no content
+(menus, forms, adverts, comments) go as well, since a host with few pages shows
+no template. Where a page marks its article, only that is read.
+
+Null pages give empty text. Pages with the same content count once as evidence
+for a template, whatever surrounds it, and are extracted one by one.
 """
 
 from __future__ import annotations
@@ -35,17 +36,20 @@ TOKEN = re.compile(
     re.I | re.S,
 )
 LABELS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-WORDS = re.compile(r"[a-z]+")
 
 # Elements that begin and end a block of text.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th tr figcaption address caption summary hr".split())
 CONTAINERS = frozenset("body div section article main nav header footer aside form ul ol dl table thead tbody tfoot figure details dialog menu fieldset select button".split())
-# Elements and class words that mark a subtree as no content.
+# Elements and whole class names that mark a subtree as no content.
 NO_CONTENT = frozenset("nav footer aside form menu dialog select button".split())
 NO_CONTENT_LABELS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead "
-    "menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe widget".split()
+    "menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe widget "
+    "ad-banner ad-container ad-slot comment-list comments-area cookie-banner cookie-consent cookie-notice main-nav nav-menu related-posts "
+    "share-buttons site-footer site-header site-nav social-share".split()
 )
+# Class names of lists whose articles are not the page's own.
+OTHER_ARTICLES = frozenset("comment comments comment-list comments-area disqus related related-posts".split())
 
 
 class Page:
@@ -56,6 +60,8 @@ class Page:
         self.blocks: list[tuple[str, tuple[int, ...]]] = []
         self.tags: list[str] = ["html"]
         self.dropped: list[bool] = [False]
+        self.others: list[bool] = [False]
+        self.hashes: dict[int, int] = {}
         self.spans: list[list[int]] = [[0, len(source)]]
         self._read()
 
@@ -88,49 +94,57 @@ class Page:
         end_block()
 
     def _open(self, tag: str, attributes: str, start: int, stack: list[int]) -> int:
-        labels = " ".join(filter(None, (value for found in LABELS.findall(attributes) for value in found))).lower()
+        labels = {name for found in LABELS.findall(attributes) for value in found for name in value.lower().split()}
         site_header = tag == "header" and not any(self.tags[i] in ("article", "main") for i in stack)
-        no_content = tag in NO_CONTENT or site_header or not NO_CONTENT_LABELS.isdisjoint(WORDS.findall(labels))
+        no_content = tag in NO_CONTENT or site_header or not NO_CONTENT_LABELS.isdisjoint(labels)
+        if tag == "main" or tag == "article" and not any(self.others[i] for i in stack):
+            # What holds the main text is content, whatever its name says.
+            for i in stack:
+                self.dropped[i] = False
         self.tags.append(tag)
         self.dropped.append(no_content and tag not in ("body", "article", "main"))
+        self.others.append(not OTHER_ARTICLES.isdisjoint(labels) and tag not in ("body", "article", "main"))
         self.spans.append([start, len(self.source)])
         return len(self.tags) - 1
 
-    def content(self) -> list[tuple[str, tuple[int, ...]]]:
-        """Blocks outside dropped elements, only those of the article where one is marked."""
+    def content(self, templates: set[int] = frozenset()) -> list[str]:
+        """Blocks outside templates and dropped elements, only those of the article where one is marked."""
         kept = [(text, around) for text, around in self.blocks if not any(self.dropped[i] for i in around)]
+        if templates:
+            kept = [block for block in kept if templates.isdisjoint(self.subtrees(*block))]
         for mark in ("article", "main"):
-            if inside := [block for block in kept if any(self.tags[i] == mark for i in block[1])]:
+            if inside := [text for text, around in kept if any(self.tags[i] == mark for i in around)]:
                 return inside
-        return kept
+        return [text for text, _ in kept]
 
-    def _hash(self, content: str) -> int:
-        return xxh64_intdigest(content.encode("utf-8", "replace")) - (1 << 63)
+    def _element(self, i: int) -> int:
+        if i not in self.hashes:
+            self.hashes[i] = hashed(self.source[slice(*self.spans[i])])
+        return self.hashes[i]
 
     def subtrees(self, text: str, around: tuple[int, ...]) -> list[int]:
-        """Hashes of the subtrees that hold a block and could belong to a template."""
-        marked = [i for i in around if self.tags[i] in ("article", "main")]
-        inner = [i for i in around if self.tags[i] not in ("html", "body", "article", "main") and (not marked or i > marked[0])]
-        hashes = [self._hash(self.source[slice(*self.spans[i])]) for i in inner]
-        return hashes if marked else [*hashes, self._hash(text)]
+        """Hashes of the subtrees that hold a block, the block itself included."""
+        return [hashed(text), *(self._element(i) for i in around if self.tags[i] not in ("html", "body"))]
 
-    def text(self, templates: set[int]) -> str:
-        blocks = self.content()
-        return "\n".join(text for text, around in blocks if not templates or templates.isdisjoint(self.subtrees(text, around)))
 
+def hashed(content: str) -> int:
+    return xxh64_intdigest(content.encode("utf-8", "replace")) - (1 << 63)
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
+
+@F.arrow_udf(T.StructType([T.StructField("page", T.LongType()), T.StructField("trees", T.ArrayType(T.LongType()))]))
 def page_subtrees(pages: pa.Array) -> pa.Array:
-    def hashes(source: str) -> list[int]:
+    """A hash of each page's content, and those of all its subtrees."""
+
+    def hashes(source: str) -> dict:
         page = Page(source)
-        return list({h for text, around in page.content() for h in page.subtrees(text, around)})
+        return {"page": hashed("\n".join(page.content())), "trees": list({h for block in page.blocks for h in page.subtrees(*block)})}
 
-    return pa.array((hashes(page.as_py() or "") for page in pages), pa.list_(pa.int64()))
+    return pa.array((hashes(page.as_py() or "") for page in pages), pa.struct([("page", pa.int64()), ("trees", pa.list_(pa.int64()))]))
 
 
 @F.arrow_udf(T.StringType())
 def page_text(pages: pa.Array, templates: pa.Array) -> pa.Array:
-    return pa.array((Page(p.as_py() or "").text(set(t.as_py() or ())) for p, t in zip(pages, templates)), pa.string())
+    return pa.array(("\n".join(Page(p.as_py() or "").content(set(t.as_py() or ()))) for p, t in zip(pages, templates)), pa.string())
 
 
 def host(url):
@@ -144,7 +158,7 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
     A template recurs on at least ``min_share`` of a host's different pages, so
     a host has at most 1 / ``min_share`` times as many as a page has subtrees.
     """
-    trees = pages.select(host(F.col("url")).alias("host"), F.xxhash64("html").alias("page"), page_subtrees("html").alias("trees"))
+    trees = pages.select(host(F.col("url")).alias("host"), page_subtrees("html").alias("found")).select("host", "found.*")
     # The null entry stands for the page itself.
     each = trees.select("host", "page", F.explode(F.array_append("trees", F.lit(None).cast("long"))).alias("tree")).distinct()
     counts = saved(each.groupBy("host", "tree").count(), "site-subtrees")

@@ -259,6 +259,30 @@ def test_main_text_of_pages(spark):
     assert (found[20], found[21], found[22]) == ("Kept\nKept", "", "")
 
 
+def test_main_text_without_notices_inside_articles(spark):
+    notice = "<p>Read our <b>offer</b> today</p><ul><li>Join us</li></ul>"
+    pages = [(i, "http://h.example/p", f"<article><h1>Title {i}</h1>{notice}<p>Text {i}</p></article>") for i in range(12)]
+    # One article under many addresses is no template.
+    pages += [(20 + i, "http://copies.example/p", f"<nav>{i}</nav><article><p>Same text</p></article>") for i in range(12)]
+    frame = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    found = {r.page_id: r.text for r in html_text.with_main_text(frame).collect()}
+    assert found == {i: f"Title {i}\nText {i}" for i in range(12)} | {20 + i: "Same text" for i in range(12)}
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="content has-sidebar"><p>Kept</p></div>',
+        '<div class="elementor-widget-text-editor"><p>Kept</p></div>',
+        '<form id="page"><div class="widget"><article><p>Kept</p></article></div></form>',
+        '<main><p>Kept</p><div class="post comments"><article><p>reader</p></article></div></main>',
+        '<div class="wide sidebar"><p>menu</p></div><p>Kept</p>',
+    ],
+)
+def test_containers_of_the_main_text_stay(page):
+    assert html_text.Page(page).content() == ["Kept"]
+
+
 def test_licence_notices(spark, no_docs):
     plain = [(i, f"ordinary line number {i} about the works of version and use") for i in range(30)]
     texts = [(100, "Intro\nReleased under the MIT License.\nmore"), (101, "This work is licensed under the GNU General Public License, version 2."), (102, None)]
