@@ -14,7 +14,7 @@ Null texts and texts without words have fingerprint zero and link like others.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
+from itertools import islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,7 @@ def fingerprint_text(text: bytes, width: int = SHINGLE_WORDS) -> int:
     shingles = map(b" ".join, zip(*(words[i:] for i in range(width)))) if len(words) >= width else iter([b" ".join(words)])
     ones = np.zeros(64, np.int64)
     for start in range(0, n, HASHES_AT_ONCE):
-        hashes = np.fromiter((xxh64_intdigest(s, SEED) for s, _ in zip(shingles, range(HASHES_AT_ONCE))), "<u8")
+        hashes = np.fromiter((xxh64_intdigest(s, SEED) for s in islice(shingles, HASHES_AT_ONCE)), "<u8")
         ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
         if n <= HASHES_AT_ONCE:
             break

@@ -106,6 +106,16 @@ def test_simhash_groups_match_brute_force(docs, no_docs, rows):
     assert simhash.one_per_group(no_docs).count() == 0
 
 
+def test_fingerprints_of_very_long_texts():
+    # One more of the first shingles than of all others decides the bits.
+    for n in range(70_000, 70_006):
+        words = [b"a"] * 70_003 + [b"b"] * n
+        shingles = Counter(zip(words, words[1:], words[2:]))
+        hashes = {xxhash.xxh64_intdigest(b" ".join(s), 42): count for s, count in shingles.items()}
+        expected = sum(1 << bit for bit in range(64) if 2 * sum(c for h, c in hashes.items() if h >> bit & 1) > len(words) - 2)
+        assert simhash.fingerprint_text(b" ".join(words)) % (1 << 64) == expected
+
+
 def test_close_pairs_lose_no_link(spark):
     rng = random.Random(1)
     values = {rng.getrandbits(64) for _ in range(300)}
