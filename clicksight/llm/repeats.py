@@ -149,8 +149,7 @@ def runs(flags: np.ndarray, offset: int) -> list[tuple[int, int]]:
 def compare_pieces(pieces: DataFrame) -> DataFrame:
     """Repeated strings among pieces (key, row_key, start, content): rows (row_key, start, strings).
 
-    Pieces with equal keys meet in one partition. A piece without content is a
-    single string that its key identifies.
+    Pieces with equal keys meet in one partition.
     """
     ordered = pieces.repartition("key").sortWithinPartitions("key")
     fields = ordered.select("row_key").schema
@@ -160,14 +159,9 @@ def compare_pieces(pieces: DataFrame) -> DataFrame:
 
         def decided(rows: list[tuple]) -> pa.RecordBatch:
             found = []
-            texts = [row for row in rows if row[3] is not None]
-            if len(texts) > 1:
-                for (_, row, start, _), flags in zip(texts, repeated_strings([content for *_, content in texts])):
+            if len(rows) > 1:
+                for (_, row, start, _), flags in zip(rows, repeated_strings([content for *_, content in rows])):
                     found += [(row, *run) for run in runs(flags, start)]
-            strings = [row for row in rows if row[3] is None]
-            for i, (key, row, start, _) in enumerate(strings):
-                if key in (strings[i - 1][0] if i else None, strings[i + 1][0] if i + 1 < len(strings) else None):
-                    found.append((row, start, 1))
             columns = list(zip(*found)) or [(), (), ()]
             return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (schema, pa.int32(), pa.int32()))], ["row_key", "start", "strings"])
 
@@ -179,7 +173,7 @@ def compare_pieces(pieces: DataFrame) -> DataFrame:
                     yield decided(rows)
                     rows, size = [], 0
                 rows.append(row)
-                size += len(row[3] or b"") + 64
+                size += len(row[3]) + 64
                 previous = row[0]
         if rows:
             yield decided(rows)
@@ -187,6 +181,16 @@ def compare_pieces(pieces: DataFrame) -> DataFrame:
     return ordered.mapInArrow(compare, T.StructType([*fields, T.StructField("start", T.IntegerType()), T.StructField("strings", T.IntegerType())]))
 
 
+def compare_hashes(strings: DataFrame) -> DataFrame:
+    """Strings (key, row_key, start) whose key occurs again: rows (row_key, start, strings).
+
+    Keys are counted in part before the shuffle and joined back row by row, so a
+    string that very many texts hold is never gathered in one place.
+    """
+    again = strings.groupBy("key").count().where("count > 1").select("key")
+    return strings.join(again, "key").select("row_key", "start", F.lit(1).alias("strings"))
+
+
 @F.arrow_udf(T.ArrayType(T.StructType([T.StructField("key", T.LongType()), T.StructField("start", T.IntegerType()), T.StructField("content", T.BinaryType())])))
 def cut_pieces(texts: pa.Array, wanted: pa.Array) -> pa.Array:
     """The contents of the wanted segments, or their single strings' hashes where an anchor is split."""
@@ -216,9 +220,16 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     whole = known.where("n > 1").select("row_key", "start", "strings")
     # Each content goes to the index once, those that occur again as partners for the others.
     listed = known.where((F.col("n_contents") > 1) & (F.struct("row_key", "start") == F.col("first")))
-    wanted = listed.groupBy("row_key").agg(F.collect_list(F.struct("anchor", "start", "strings", (F.col("n_contents") > MAX_CONTENTS).alias("split"))).alias("wanted"))
-    pieces = texts.join(wanted, "row_key").select("row_key", F.explode(cut_pieces("text", "wanted")).alias("p")).select("row_key", "p.*")
-    partial = saved(compare_pieces(pieces), "repeat-partial")
+    split = F.col("n_contents") > MAX_CONTENTS
+
+    def pieces(some: DataFrame) -> DataFrame:
+        wanted = some.groupBy("row_key").agg(F.collect_list(F.struct("anchor", "start", "strings", split.alias("split"))).alias("wanted"))
+        return texts.join(wanted, "row_key").select("row_key", F.explode(cut_pieces("text", "wanted")).alias("p")).select("row_key", "p.*")
+
+    partial = saved(compare_pieces(pieces(listed.where(~split))), "repeat-partial")
+    if not shared.where(split).isEmpty():
+        strings = saved(pieces(listed.where(split)).drop("content"), "repeat-strings")
+        partial = partial.unionByName(compare_hashes(strings))
     return whole.unionByName(partial).groupBy("row_key").agg(F.collect_set(F.struct("start", "strings")).alias("found"))
 
 

@@ -84,6 +84,13 @@ def test_split_anchors_give_the_same_repeats(docs, monkeypatch):
     assert removed() == usual
 
 
+def test_a_string_in_very_many_texts_is_found_row_by_row(spark):
+    strings = spark.range(50_000).select(F.when(F.col("id") % 100 > 0, 7).otherwise(F.col("id") + 100).alias("key"), F.struct("id").alias("row_key"), F.lit(3).alias("start"))
+    found = repeats.compare_hashes(strings)
+    assert found.where("start = 3 and strings = 1 and row_key.id % 100 > 0").count() == found.count() == 49_500
+    assert "InArrow" not in found._jdf.queryExecution().toString()
+
+
 def test_simhash_groups_match_brute_force(docs, no_docs, rows):
     def fingerprint(text):
         words = (text or "").encode().lower().split()
