@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 import hashlib
 import os
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -307,3 +308,17 @@ def test_licence_notices(spark, no_docs):
     found = {(r.doc_id, r.notice.family, r.notice.start) for r in licences.licence_notices(frame).collect()}
     assert found == {(100, "mit", 6), (101, "gpl", 0)}
     assert licences.licence_notices(no_docs).count() == 0
+
+
+def test_wrapped_licence_headers():
+    weights = licences.train([f"ordinary line number {i} about the works of version and use" for i in range(30)])
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    headers = {"gpl": gnu.format(""), "lgpl": gnu.format("Lesser "), "agpl": gnu.format("Affero "), "bsd": bsd}
+    for family, header in headers.items():
+        for width in (40, 60, 72, 80):
+            for mark in ("", "# ", " * "):
+                text = "int x;\n\n" + textwrap.fill(header, width, initial_indent=mark, subsequent_indent=mark) + "\n\nint y;"
+                found = licences.notices_in(text, weights)
+                assert [n["family"] for n in found] == [family], (family, width, mark)
+                assert 8 <= found[0]["start"] < found[0]["end"] <= len(text) - 8
