@@ -7,11 +7,13 @@ characters, so operators that work in Python take the text as bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicksight.session import new_output_dir
 
@@ -56,3 +58,35 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def struct_type(**fields: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
+
+
+def arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
+    """The Arrow form of a table schema, for functions that return record batches."""
+    return spark.createDataFrame([], schema).toArrow().schema
+
+
+def row_values(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of all batches as tuples."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def in_batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 4096) -> Iterator[pa.RecordBatch]:
+    """Tuples as record batches. A struct may be given as a tuple of its fields."""
+
+    def column(values: tuple, kind: pa.DataType) -> pa.Array:
+        if pa.types.is_struct(kind):
+            fields = list(zip(*values)) or [()] * kind.num_fields
+            return pa.StructArray.from_arrays([column(v, f.type) for v, f in zip(fields, kind)], fields=list(kind))
+        if pa.types.is_list(kind) and pa.types.is_struct(kind.value_type):
+            offsets = list(accumulate(map(len, values), initial=0))
+            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), column(tuple(chain.from_iterable(values)), kind.value_type))
+        return pa.array(values, kind)
+
+    rows = iter(rows)
+    while some := list(islice(rows, size)):
+        yield pa.RecordBatch.from_arrays([column(v, f.type) for v, f in zip(zip(*some), schema)], schema=schema)
