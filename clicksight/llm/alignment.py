@@ -10,8 +10,9 @@ merge grid finds where the path crosses it, so that pieces start anywhere withou
 a look at the ones before, however long a text is. Each piece finds its common
 ends; an end whose two tokens fall on either side of a cut is stitched.
 
-A starts each text with a space, as B does by itself. Very long texts are encoded
-in parts, cut between two words, where both tokenizers always start a new token.
+A starts each text with a space, as B does by itself. Both always start a new token
+at a space that follows another character, so texts are encoded word by word and each
+worker keeps the tokens of the words it has seen.
 Null texts, empty texts and texts that either tokenizer does not give back byte by
 byte have no tokens.
 """
@@ -20,29 +21,31 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from clicksight.llm.common import free_name, saved
+from clicksight.llm.common import free_name, saved, struct_type
 
 PIECE_WORK = 1 << 16
-TEXTS_AT_ONCE = 1 << 21
-PART = 1 << 18
-BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
+TEXTS_AT_ONCE = 1 << 22
+CACHED_TOKENS = 1 << 20
+WORD_START = re.compile(r"(?s)(?<=\S) (?=.)")
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 # Byte-level vocabularies write printable bytes as themselves and the others, in order, from U+0100 on.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_OF = {chr(b): b for b in PRINTABLE} | {chr(0x100 + i): b for i, b in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
 FIELDS = ("a_ids", "b_ids", "a_ends", "b_ends")
+INTS = T.ArrayType(T.IntegerType(), False)
 
 
 class ByteLevelTokens:
@@ -74,19 +77,54 @@ class PieceTokens:
         return self.model.encode(text, num_threads=1)
 
 
-@cache
-def loaded(kind: type, definition: str | bytes) -> ByteLevelTokens | PieceTokens:
-    """The tokenizer, once per worker."""
-    return kind(definition)
+class WordTokens(dict):
+    """Number of each word seen, and the tokens of all of them in both tokenizers.
+
+    A word here is a text's part up to the next space that starts tokens; that space
+    is left out, because tokenizers add it again.
+    """
 
+    def __init__(self, a: ByteLevelTokens, b: PieceTokens):
+        super().__init__()
+        self.tokenizers = a, b
+        self.lengths = [np.array([len(value) for value in tokens.values]) for tokens in self.tokenizers]
+        self.clear()
+
+    def clear(self) -> None:
+        super().clear()
+        self.ids, self.starts, self.whole = (array("i"), array("i")), (array("q", [0]), array("q", [0])), array("b")
+
+    def __missing__(self, word: str) -> int:
+        whole = True
+        for tokens, ids, starts in zip(self.tokenizers, self.ids, self.starts):
+            own = tokens.encode(word)
+            whole &= b"".join(map(tokens.values.__getitem__, own)) == b" " + word.encode()
+            ids.extend(own)
+            starts.append(len(ids))
+        self.whole.append(whole)
+        self[word] = len(self)
+        return len(self) - 1
+
+    def tokens(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For A and then B, the ids of all texts and the number of ids of each text."""
+        if sum(map(len, self.ids)) > CACHED_TOKENS:
+            self.clear()
+        words = [np.fromiter(map(self.__getitem__, WORD_START.split(text)), np.int64) if text else np.zeros(0, np.int64) for text in texts]
+        whole = np.array(self.whole, bool)
+        words = [own if whole[own].all() else own[:0] for own in words]
+        ends, words = np.cumsum([len(own) for own in words]), np.concatenate(words)
+        for ids, starts in zip(self.ids, self.starts):
+            starts = np.array(starts)
+            sizes = (starts[1:] - starts[:-1])[words]
+            before = np.append(0, np.cumsum(sizes))
+            places = np.arange(before[-1]) + np.repeat(starts[words] - before[:-1], sizes)
+            yield np.array(ids, np.int32)[places], np.diff(before[ends], prepend=0)
 
-def parts(text: str) -> Iterator[str]:
-    """``text`` in parts of about PART characters. The space at each cut is left out: tokenizers add it again."""
-    start = 0
-    while cut := BETWEEN_WORDS.search(text, start + PART):
-        yield text[start : cut.start()]
-        start = cut.end()
-    yield text[start:]
+
+@cache
+def word_tokens(a: str, b: bytes) -> WordTokens:
+    """The tokens of the two tokenizer files, once per worker."""
+    return WordTokens(ByteLevelTokens(a), PieceTokens(b))
 
 
 def path_cuts(a: np.ndarray, b: np.ndarray, work: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,56 +157,40 @@ def common_ends(a: np.ndarray, b: np.ndarray, work: int = PIECE_WORK) -> tuple[n
     return np.concatenate(in_a), np.concatenate(in_b)
 
 
-def aligned_texts(texts: list[str | None], a: ByteLevelTokens, b: PieceTokens) -> list[pa.Array]:
+def aligned_texts(texts: list[str | None], words: WordTokens) -> pa.Array:
     """For each text the ids of A and B, and how many of each come before every group's end."""
-    ids, sizes, counts = ([], []), ([], []), ([], [])
-    for text in texts:
-        own = [[i for part in parts(text) for i in tokens.encode(part)] if text else [] for tokens in (a, b)]
-        if text and any(b"".join(map(tokens.values.__getitem__, i)) != b" " + text.encode() for tokens, i in zip((a, b), own)):
-            own = [[], []]
-        for side, tokens in enumerate((a, b)):
-            ids[side].append(np.array(own[side], np.int32))
-            sizes[side].append(np.fromiter(map(len, map(tokens.values.__getitem__, own[side])), np.int64, len(own[side])))
-            counts[side].append(len(own[side]))
-    first = [np.concatenate([[0], np.cumsum(c)]) for c in counts]
-    ends = common_ends(*(np.cumsum(np.concatenate(s)) for s in sizes))
-    groups = np.searchsorted(ends[0], first[0])
-    columns = [pa.ListArray.from_arrays(pa.array(first[side], pa.int32()), pa.array(np.concatenate(ids[side]))) for side in (0, 1)]
-    for side in (0, 1):
-        within = ends[side] + 1 - np.repeat(first[side][:-1], np.diff(groups))
+    (a_ids, a_counts), (b_ids, b_counts) = words.tokens(texts)
+    ends = common_ends(np.cumsum(words.lengths[0][a_ids]), np.cumsum(words.lengths[1][b_ids]))
+    firsts = [np.append(0, np.cumsum(counts)) for counts in (a_counts, b_counts)]
+    groups = np.searchsorted(ends[0], firsts[0])
+    columns = [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids)) for first, ids in zip(firsts, (a_ids, b_ids))]
+    for end, first in zip(ends, firsts):
+        within = end + 1 - np.repeat(first[:-1], np.diff(groups))
         columns.append(pa.ListArray.from_arrays(pa.array(groups, pa.int32()), pa.array(within.astype(np.int32))))
-    return columns
+    return pa.StructArray.from_arrays(columns, FIELDS)
 
 
-def aligned(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
-    """``docs`` with a column ``alignment`` for the text: ``a_ids``, ``b_ids``, ``a_ends`` and ``b_ends``.
+def aligned(docs: DataFrame, a_path: str, b_path: str, name: str = "alignment") -> DataFrame:
+    """``docs`` with a column for the text's alignment: ``a_ids``, ``b_ids``, ``a_ends`` and ``b_ends``.
 
     Group g holds the ids from ``ends[g - 1]`` up to ``ends[g]`` on both sides. An
-    existing column of that name stays; the new one then gets an underscore in front.
+    existing column called ``name`` stays; the new one then gets an underscore in front.
     """
     with open(a_path, encoding="utf-8") as a_file, open(b_path, "rb") as b_file:
         definitions = docs.sparkSession.sparkContext.broadcast((a_file.read(), b_file.read()))
 
-    @F.arrow_udf(T.StructType([T.StructField(name, T.ArrayType(T.IntegerType(), False)) for name in FIELDS]))
-    def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        a, b = loaded(ByteLevelTokens, definitions.value[0]), loaded(PieceTokens, definitions.value[1])
+    @F.arrow_udf(struct_type(**dict.fromkeys(FIELDS, INTS)))
+    def align(texts: pa.Array) -> pa.Array:
+        words, done, waiting, size = word_tokens(*definitions.value), [], [], 0
+        for value in texts:
+            waiting.append(value.as_py())
+            size += len(waiting[-1] or "")
+            if size >= TEXTS_AT_ONCE:
+                done.append(aligned_texts(waiting, words))
+                waiting, size = [], 0
+        return pa.concat_arrays([*done, aligned_texts(waiting, words)] if waiting else done)
 
-        def columns(texts: list[str | None]) -> pa.Array:
-            return pa.StructArray.from_arrays(aligned_texts(texts, a, b), FIELDS)
-
-        for batch in batches:
-            done, texts, size = [], [], 0
-            for value in batch:
-                texts.append(value.as_py())
-                size += len(texts[-1] or "")
-                if size >= TEXTS_AT_ONCE:
-                    done.append(columns(texts))
-                    texts, size = [], 0
-            if texts or not done:
-                done.append(columns(texts))
-            yield pa.concat_arrays(done)
-
-    return docs.withColumn(free_name(docs, "alignment"), align("text"))
+    return docs.withColumn(free_name(docs, name), align("text"))
 
 
 class LinkCounts:
@@ -180,75 +202,72 @@ class LinkCounts:
     """
 
     def __init__(self, counted: pa.Table):
-        b, n = counted["b"].to_numpy(), counted["n"].to_numpy()
-        keys = self.key(counted["a"].to_numpy(), b)
+        links, n = counted["link"].to_numpy(), counted["n"].to_numpy()
+        b = links & 0xFFFFFFFF
         highest = np.zeros(b.max(initial=0) + 1, np.int64)
         np.maximum.at(highest, b, n)
-        order = np.argsort(keys)
-        self.keys, self.counts, self.best = keys[order], n[order], (n == highest[b])[order]
-
-    @staticmethod
-    def key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return a.astype(np.int64) << 32 | b
-
-    def lookup(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.searchsorted(self.keys, self.key(a, b))
-        return self.counts[at], self.best[at]
+        order = np.argsort(links)
+        self.links, self.counts, self.best = links[order], n[order], (n == highest[b])[order]
 
 
-def link_counts(alignments: DataFrame) -> LinkCounts:
-    """Counts of all linked pairs in a column ``alignment``."""
-    ends = F.arrays_zip(
-        F.transform("alignment.a_ends", lambda end: F.get("alignment.a_ids", end - 1)).alias("a"),
-        F.transform("alignment.b_ends", lambda end: F.get("alignment.b_ids", end - 1)).alias("b"),
-    )
-    links = alignments.select(F.inline(ends))
-    return LinkCounts(links.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).toArrow())
+def link_codes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """One number for each pair of linked ids."""
+    return a.astype(np.int64) << 32 | b
 
 
 def written_groups(a_ids: np.ndarray, b_ids: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray, names: np.ndarray) -> bytes:
     """The groups as text: ``a1,a2|b1;a3|b2,b3``. ``names`` holds each id with each mark that may follow it."""
+    a_places = np.arange(len(a_ids)) + np.repeat(np.append(0, b_ends[:-1]), np.diff(a_ends, prepend=0))
+    b_places = np.arange(len(b_ids)) + np.repeat(a_ends, np.diff(b_ends, prepend=0))
     marks = np.zeros(len(a_ids) + len(b_ids), np.int64)
-    places = [np.arange(len(a_ids)) + np.repeat(np.append(0, b_ends[:-1]), np.diff(a_ends, prepend=0)), np.arange(len(b_ids)) + np.repeat(a_ends, np.diff(b_ends, prepend=0))]
-    marks[places[0]], marks[places[1]] = 3 * a_ids, 3 * b_ids
-    marks[places[0][a_ends - 1]] += 1
-    marks[places[1][b_ends - 1]] += 2
+    marks[a_places], marks[b_places] = 3 * a_ids, 3 * b_ids
+    marks[a_places[a_ends - 1]] += 1
+    marks[b_places[b_ends - 1]] += 2
     return b"".join(names[marks].tolist())[:-1]
 
 
+@cache
+def marked_names(ids: int) -> np.ndarray:
+    return np.array([b"%d%c" % (i, mark) for i in range(ids) for mark in b",|;"], object)
+
+
+@F.arrow_udf(struct_type(n_a=T.LongType(), n_b=T.LongType(), links=T.ArrayType(T.LongType(), False), groups_sha256=T.StringType()))
+def described(alignments: pa.Array) -> pa.Array:
+    """Numbers of tokens, links and a digest of the groups of each alignment."""
+    columns = [(alignments.field(i).values.to_numpy(), alignments.field(i).offsets.to_numpy()) for i in range(len(FIELDS))]
+    highest = max((int(values.max(initial=0)) for values, _ in columns[:2]), default=0)
+    names = marked_names(1 << highest.bit_length())
+    links, digests = [np.zeros(0, np.int64)], []
+    for row in range(len(alignments)):
+        a_ids, b_ids, a_ends, b_ends = own = [values[offsets[row] : offsets[row + 1]] for values, offsets in columns]
+        links.append(link_codes(a_ids[a_ends - 1], b_ids[b_ends - 1]))
+        digests.append(sha256(written_groups(*own, names)).hexdigest() if len(a_ids) else "")
+    sizes = [pa.array(np.diff(offsets).astype(np.int64)) for _, offsets in columns[:2]]
+    linked = pa.ListArray.from_arrays(pa.array(columns[2][1] - columns[2][1][0]), pa.array(np.concatenate(links)))
+    return pa.StructArray.from_arrays([*sizes, linked, pa.array(digests, pa.string())], ["n_a", "n_b", "links", "groups_sha256"])
+
+
+def typical_links(rows: DataFrame) -> Column:
+    """For a column ``links``: how many links are their B id's most frequent one (``n_best``), and the sum of all links' counts."""
+    counted = rows.select(F.explode("links").alias("link")).groupBy("link").agg(F.count(F.lit(1)).alias("n"))
+    counts = rows.sparkSession.sparkContext.broadcast(LinkCounts(counted.toArrow()))
+
+    @F.arrow_udf(struct_type(n_best=T.LongType(), count_sum=T.LongType()))
+    def looked_up(links: pa.Array) -> pa.Array:
+        found = np.searchsorted(counts.value.links, links.values.to_numpy())
+        offsets = links.offsets.to_numpy()
+        totals = [np.append(0, np.cumsum(column[found], dtype=np.int64)) for column in (counts.value.best, counts.value.counts)]
+        return pa.StructArray.from_arrays([pa.array(total[offsets[1:]] - total[offsets[:-1]]) for total in totals], ["n_best", "count_sum"])
+
+    return looked_up("links")
+
+
 def alignment_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For every document, how its tokens align and how typical its links are of the whole corpus."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     rows = aligned(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
-    rows = saved(rows.drop("text"), "alignments")
-    counts = spark.sparkContext.broadcast(link_counts(rows))
-
-    @F.arrow_udf("struct<n_best:bigint, count_sum:bigint, groups_sha256:string>")
-    def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names = None
-        for batch in batches:
-            values, offsets = zip(*((batch.field(i).values.to_numpy(), batch.field(i).offsets.to_numpy()) for i in range(4)))
-            needed = 1 + max((int(v.max(initial=0)) for v in values[:2]), default=0)
-            if names is None or len(names) < 3 * needed:
-                names = np.array([b"%d%c" % (i, mark) for i in range(needed) for mark in b",|;"], object)
-            found = []
-            for row in range(len(batch)):
-                a_ids, b_ids, a_ends, b_ends = (v[o[row] : o[row + 1]] for v, o in zip(values, offsets))
-                if len(a_ids):
-                    n, best = counts.value.lookup(a_ids[a_ends - 1], b_ids[b_ends - 1])
-                    found.append((int(best.sum()), int(n.sum()), sha256(written_groups(a_ids, b_ids, a_ends, b_ends, names)).hexdigest()))
-                else:
-                    found.append((0, 0, ""))
-            columns = list(zip(*found)) or [(), (), ()]
-            yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.string()))], ["n_best", "count_sum", "groups_sha256"])
-
-    groups = F.size("alignment.a_ends").cast("long")
-    return rows.select(
-        "doc_id",
-        F.size("alignment.a_ids").cast("long").alias("n_a"),
-        F.size("alignment.b_ids").cast("long").alias("n_b"),
-        groups.alias("n_groups"),
-        groups.alias("n_links"),
-        described("alignment").alias("links"),
-    ).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "links.*")
+    rows = saved(rows.select("doc_id", described("alignment").alias("found")).select("doc_id", "found.*"), "alignments")
+    groups = F.size("links").cast("long")
+    found = rows.select("doc_id", "n_a", "n_b", groups.alias("n_groups"), groups.alias("n_links"), typical_links(rows).alias("typical"), "groups_sha256")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "typical.*", "groups_sha256")

@@ -71,16 +71,19 @@ def test_job_matches_plain_merge(spark, tmp_path):
     assert job(spark, TEXTS, tmp_path) == list(expected(TEXTS))
 
 
-def test_long_texts_are_encoded_in_parts(monkeypatch):
-    """Parts of a few characters give the tokens of the whole text."""
+def test_words_give_the_tokens_of_whole_texts(monkeypatch):
+    """Words that end in all kinds of white space and signs; the kept words are dropped now and then."""
+    monkeypatch.setattr(alignment, "CACHED_TOKENS", 500)
     folder = os.environ["TOKENIZER_DIR"]
     with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as a, open(f"{folder}/piece_bpe_32k.model", "rb") as b:
-        tokenizers = alignment.ByteLevelTokens(a.read()), alignment.PieceTokens(b.read())
+        words = alignment.WordTokens(alignment.ByteLevelTokens(a.read()), alignment.PieceTokens(b.read()))
     rng = random.Random(4)
-    texts = ["".join(rng.choice("ab é1 .,'s\n 東") for _ in range(300)) for _ in range(50)]
-    whole = alignment.aligned_texts(texts, *tokenizers)
-    monkeypatch.setattr(alignment, "PART", 5)
-    assert [c.to_pylist() for c in alignment.aligned_texts(texts, *tokenizers)] == [c.to_pylist() for c in whole]
+    for _ in range(60):
+        texts = ["".join(rng.choice("ab  é1 .,'s\n\t\x1c\xa0\u3000東") for _ in range(rng.randint(0, 60))) for _ in range(10)]
+        (a_ids, a_counts), (b_ids, b_counts) = words.tokens(texts)
+        whole = [[tokens.encode(text) if text else [] for text in texts] for tokens in words.tokenizers]
+        assert [a_ids.tolist(), b_ids.tolist()] == [sum(own, []) for own in whole]
+        assert [a_counts.tolist(), b_counts.tolist()] == [list(map(len, own)) for own in whole]
 
 
 def test_no_documents_and_clashing_columns(spark, tmp_path):
