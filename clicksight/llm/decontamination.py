@@ -10,28 +10,30 @@ themselves: item and surrounding text must share a long common subsequence, and
 most of the item's answer must be there too. So items with some words changed,
 dropped or inserted are still found.
 
-Words that no item uses only lengthen a passage's vector. The share of its
-length that item words hold bounds its cosine, so most passages are settled
-before any projection, without loss. Items are broadcast in blocks of bounded
-size, with one scan of the corpus for each block.
+Texts are cut into words once; what later steps read is each word's number, one of
+2^17 hash buckets. Words that no item uses only lengthen a passage's vector. The
+share of its length that item words hold bounds its cosine, so most passages are
+settled before any projection, without loss. Items are broadcast in blocks of
+bounded size, with one scan of the numbers for each block.
 
 Null and empty texts contain nothing. An item without words is never found.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from xxhash import xxh32_intdigest
 
-from clicksight.llm.common import free_name
+from clicksight.llm.common import free_name, saved
 
 PASSAGE = 24
 STEP = 8
@@ -43,7 +45,7 @@ MIN_ANSWER = 0.5
 BLOCK_PASSAGES = 800
 BUCKETS = 1 << 17
 CACHE_WORDS = 500_000
-WORD = regex.compile(r"[\p{L}\p{N}]+")
+WORD = re.compile(r"[^\W_]+")
 
 
 def words_of(text: str | None) -> list[str]:
@@ -60,33 +62,47 @@ def passage_starts(n: int) -> np.ndarray:
     return np.append(np.arange(0, last, STEP), last)
 
 
-class Lookup(dict):
-    """A function's values, computed once for each of the words seen lately."""
+class Buckets(dict):
+    """The bucket of each of the words seen lately."""
 
-    def __init__(self, function):
-        super().__init__()
-        self.function = function
-
-    def __missing__(self, word: str):
+    def __missing__(self, word: str) -> int:
         if len(self) >= CACHE_WORDS:
             self.clear()
-        value = self[word] = self.function(word)
+        value = self[word] = bucket(word)
         return value
 
 
-def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """IDF of each word bucket, from all documents."""
+@F.arrow_udf(T.ArrayType(T.IntegerType(), False))
+def word_numbers(texts: pa.Array) -> pa.Array:
+    buckets, numbers, ends = Buckets(), [np.zeros(0, np.int32)], [0]
+    for text in texts:
+        words = words_of(text.as_py())
+        numbers.append(np.fromiter(map(buckets.__getitem__, words), np.int32, len(words)))
+        ends.append(ends[-1] + len(words))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(numbers)))
+
+
+def rows_of(lists: pa.Array) -> Iterator[np.ndarray]:
+    values, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+    return (values[a:b] for a, b in zip(offsets, offsets[1:]))
+
+
+def inverse_frequencies(numbers: DataFrame) -> np.ndarray:
+    """IDF of each word bucket, from the word numbers of all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, buckets = np.zeros(BUCKETS + 1, np.int64), Lookup(bucket)
+        totals, first = np.zeros(BUCKETS + 1, np.int64), np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                totals[list(set(map(buckets.__getitem__, words_of(text.as_py()))))] += 1
+            for own in rows_of(batch.column(0)):
+                # Each bucket counts where it comes first in the text.
+                places = np.arange(len(own))
+                first[own[::-1]] = places[::-1]
+                totals[own[first[own] == places]] += 1
             totals[-1] += len(batch)
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["bucket", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    rows = numbers.mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(BUCKETS + 1)
     counts[rows["bucket"]] = rows["n"]
     return np.log((counts[-1] + 1) / (counts[:-1] + 1)).astype(np.float32) + 0.1
@@ -96,24 +112,20 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
 class Items:
     """A block of benchmark items, ready for retrieval.
 
-    ``scores`` has what one occurrence of each of their ``terms`` adds to the
-    product with each of their passages in the latent space; ``owner`` tells which
-    item a passage belongs to. ``weights`` has the IDF of each term and after them
-    that of each word bucket.
+    ``terms`` has the place of each bucket among those that the items use, or -1.
+    ``scores`` has what one occurrence of each of these adds to the product with each
+    of the items' passages in the latent space; ``owner`` tells which item a passage
+    belongs to. ``weights`` has the IDF of each bucket.
     """
 
     ids: list
     words: list[list[str]]
     answers: list[list[str]]
-    terms: dict[str, int]
+    terms: np.ndarray
     weights: np.ndarray
     scores: np.ndarray
     owner: np.ndarray
 
-    def number(self, word: str) -> int:
-        """Place of a word in ``weights``; item terms come first."""
-        return self.terms.get(word, len(self.terms) + bucket(word))
-
 
 def latent_space(vectors: np.ndarray) -> np.ndarray:
     """Basis (terms in rows) of the latent space of a block's passages, given as TF-IDF vectors.
@@ -133,20 +145,21 @@ def latent_space(vectors: np.ndarray) -> np.ndarray:
 def prepare(items: list[tuple], idf: np.ndarray) -> Items | None:
     """Index a block of (item_id, text, answer); without an answer, the last sentence counts as such."""
     words = [words_of(text) for _, text, _ in items]
-    answers = [words_of(answer) or words_of(regex.split(r"[.!?\n]+\s*", (text or "").rstrip(" .!?\n"))[-1]) for _, text, answer in items]
-    terms = {word: i for i, word in enumerate(dict.fromkeys(word for own in words for word in own))}
-    if not terms:
+    answers = [words_of(answer) or words_of(re.split(r"[.!?\n]+\s*", (text or "").rstrip(" .!?\n"))[-1]) for _, text, answer in items]
+    numbers = [np.array([bucket(word) for word in own], np.int64) for own in words]
+    used = np.unique(np.concatenate(numbers))
+    if not len(used):
         return None
-    weights = idf[[bucket(t) for t in terms]]
-    passages = [(item, own[start : start + PASSAGE]) for item, own in enumerate(words) if own for start in passage_starts(len(own))]
-    vectors = np.zeros((len(passages), len(terms)), np.float32)
+    terms = np.full(BUCKETS, -1)
+    terms[used] = np.arange(len(used))
+    passages = [(item, own[start : start + PASSAGE]) for item, own in enumerate(numbers) if len(own) for start in passage_starts(len(own))]
+    vectors = np.zeros((len(passages), len(used)), np.float32)
     for vector, (_, passage) in zip(vectors, passages):
-        for word in passage:
-            vector[terms[word]] += weights[terms[word]]
+        np.add.at(vector, terms[passage], idf[passage])
     latent = latent_space(vectors)
     queries = vectors @ latent
     queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
-    return Items([item_id for item_id, _, _ in items], words, answers, terms, np.concatenate([weights, idf]), weights[:, None] * (latent @ queries.T), np.array([item for item, _ in passages]))
+    return Items([item_id for item_id, _, _ in items], words, answers, terms, idf, idf[used, None] * (latent @ queries.T), np.array([item for item, _ in passages]))
 
 
 def blocks(items: Iterator[tuple]) -> Iterator[list[tuple]]:
@@ -176,12 +189,15 @@ def common_words(item: list[str], text: list[str]) -> int:
 
 
 def candidates(numbers: np.ndarray, items: Items) -> Iterator[tuple[int, int, float]]:
-    """(start word, item, cosine) of each passage of a text that is close to an item; see ``Items.number``."""
+    """(start word, item, cosine) of each passage of a text that is close to an item."""
     starts = passage_starts(len(numbers))
     ends = np.minimum(starts + PASSAGE, len(numbers))
-    weights, known = items.weights[numbers], numbers < len(items.terms)
-    squares = np.cumsum(np.vstack([np.zeros(2), np.column_stack([weights**2 * known, weights**2])]), axis=0)
-    inside, total = (squares[ends] - squares[starts]).T
+    terms = items.terms[numbers]
+    known, squares = terms >= 0, np.zeros((2, len(numbers) + 1))
+    weights = items.weights[numbers].astype(float) ** 2
+    np.cumsum(weights * known, out=squares[0, 1:])
+    np.cumsum(weights, out=squares[1, 1:])
+    inside, total = squares[:, ends] - squares[:, starts]
     close = np.flatnonzero(inside >= MIN_COSINE**2 * total)
     for some in np.array_split(close, len(close) // 512 + 1):
         if not len(some):
@@ -189,19 +205,18 @@ def candidates(numbers: np.ndarray, items: Items) -> Iterator[tuple[int, int, fl
         cosines = np.empty((len(some), len(items.owner)), np.float32)
         for row, passage in enumerate(some):
             own = slice(starts[passage], ends[passage])
-            items.scores[numbers[own][known[own]]].sum(0, out=cosines[row])
+            items.scores[terms[own][known[own]]].sum(0, out=cosines[row])
         cosines /= np.sqrt(total[some])[:, None]
         for row, query in zip(*np.nonzero(cosines >= MIN_COSINE)):
             yield int(starts[some[row]]), int(items.owner[query]), min(float(cosines[row, query]), 1.0)
 
 
-def confirmed(text: str | None, items: Items, numbers: Lookup) -> list[dict]:
+def confirmed(text: pa.Scalar, numbers: np.ndarray, items: Items) -> list[dict]:
     """The items that a text contains, each once with its best match."""
-    words = words_of(text)
-    if not words:
-        return []
+    close = list(candidates(numbers, items)) if len(numbers) else []
+    words = words_of(text.as_py()) if close else []
     found: dict[int, tuple[float, ...]] = {}
-    for start, item, cosine in candidates(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)), items):
+    for start, item, cosine in close:
         own, answer = items.words[item], items.answers[item]
         around = words[max(0, start - len(own)) : start + PASSAGE + len(own)]
         if sum(map(set(around).__contains__, own)) < MIN_COMMON * len(own):
@@ -214,21 +229,22 @@ def confirmed(text: str | None, items: Items, numbers: Lookup) -> list[dict]:
 
 
 def item_search(shared: Broadcast, kind: str):
-    """Function from a text column to the items of one block that each text contains."""
+    """Function from texts and their word numbers to the items of one block that each text contains."""
 
     @F.arrow_udf(kind)
-    def search(texts: pa.Array) -> pa.Array:
+    def search(texts: pa.Array, numbers: pa.Array) -> pa.Array:
         items = shared.value
-        numbers = Lookup(items.number)
         fields = [("item_id", pa.array(items.ids).type), ("cosine", pa.float64()), ("common", pa.float64()), ("answered", pa.float64())]
-        return pa.array((confirmed(t.as_py(), items, numbers) for t in texts), pa.list_(pa.struct(fields)))
+        return pa.array((confirmed(text, own, items) for text, own in zip(texts, rows_of(numbers))), pa.list_(pa.struct(fields)))
 
     return search
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame) -> Column:
-    """Array column of the benchmark items that each document of ``docs`` contains."""
-    spark, idf = docs.sparkSession, inverse_frequencies(docs)
+def with_leaks(docs: DataFrame, benchmark: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a new array column of the benchmark items that each document contains."""
+    numbers = free_name(docs, "word_numbers")
+    docs = saved(docs.withColumn(numbers, word_numbers("text")), "numbered-documents")
+    idf = inverse_frequencies(docs.select(numbers))
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     kind = f"array<struct<item_id:{id_type},cosine:double,common:double,answered:double>>"
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
@@ -236,21 +252,19 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> Column:
     rows = benchmark.select("item_id", "text", answer).toLocalIterator()
     for block in blocks(map(tuple, rows)):
         items = prepare(block, idf)
-        if items is None:
-            continue
-        shared = spark.sparkContext.broadcast(items)
-        found.append(item_search(shared, kind)(docs["text"]))
-    return F.concat(*found)
+        if items is not None:
+            found.append(item_search(docs.sparkSession.sparkContext.broadcast(items), kind)("text", numbers))
+    return docs.withColumn(name, F.concat(*found)).drop(numbers)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with their own columns."""
     name = free_name(docs, "leaks")
-    return docs.withColumn(name, leaks(docs, benchmark)).where(F.size(name) == 0).drop(name)
+    return with_leaks(docs, benchmark, name).where(F.size(name) == 0).drop(name)
 
 
 def leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with the evidence."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return docs.select("doc_id", F.explode(leaks(docs, benchmark)).alias("leak")).select("doc_id", "leak.*")
+    return with_leaks(docs, benchmark, "leaks").select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")

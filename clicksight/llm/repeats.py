@@ -1,10 +1,8 @@
 """Exact removal of long byte strings that occur more than once in a corpus.
 
-Every string of ``LENGTH`` bytes has one anchor: the 16-byte gram in it with the
-smallest hash, the leftmost if there are several. Neighbouring strings with the
-same anchor form a segment, so the segments of a text cover each of its strings
-once. Equal strings have equal anchors, hence only segments with a common anchor
-can share one:
+Strings of ``LENGTH`` bytes meet by their anchors (see ``anchors``), which are grams of
+64 bytes: long enough that unrelated texts rarely share one. Only segments with a
+common anchor can share a string:
 
 * A segment whose whole content occurs again is repeated as it stands.
 * Other segments with a common anchor meet in one task, each content once. There
@@ -13,7 +11,8 @@ can share one:
   streaming over the text fills in the rest, because between two samples the
   match of each position is one shorter than that of the position before.
 * An anchor with very many different contents, such as the edge of a passage that
-  a large share of all texts quote, is split: its strings are compared by hash.
+  a large share of all texts quote, is split over tasks: its strings are counted by a
+  128-bit digest.
 
 Texts are taken as UTF-8; null texts are empty. Fully repeated rows repeat each
 other.
@@ -28,12 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from xxhash import xxh64_intdigest
+from xxhash import xxh3_128_digest, xxh64_intdigest
 
-from clicksight.llm.common import byte_values, row_key, saved
+from clicksight.llm.anchors import anchored_segments, covered_spans, gram_hashes
+from clicksight.llm.common import byte_values, row_key, saved, struct_type
 
 LENGTH = 200
-GRAM = 16
+GRAM = 64
 INDEX_BYTES = 1 << 21
 MAX_CONTENTS = 5_000
 # No byte of valid UTF-8 has this value.
@@ -55,24 +55,10 @@ def signed(value: int) -> int:
 
 def segments(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First string, number of strings and anchor hash of each segment."""
-    strings = len(text) - LENGTH + 1
-    if strings < 1:
+    if len(text) < LENGTH:
         return (np.zeros(0, np.int64),) * 3
-    grams = packed(np.frombuffer(text, np.uint8))
-    hashes = (grams[: len(text) - GRAM + 1] * np.uint64(0x9E3779B97F4A7C15)) ^ (grams[GRAM - 8 :][: len(text) - GRAM + 1] * np.uint64(0xC2B2AE3D27D4EB4F))
-    hashes = (hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-    hashes ^= hashes >> np.uint64(32)
-    # The smallest value of each window, from running minima within blocks of its width.
-    width = LENGTH - GRAM + 1
-    ranked = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
-    blocks = np.full(-(-len(ranked) // width) * width, np.iinfo(np.uint64).max)
-    blocks[: len(ranked)] = ranked
-    blocks = blocks.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    anchors = (np.minimum(behind[:strings], ahead[width - 1 :][:strings]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    starts = np.flatnonzero(np.diff(anchors, prepend=-1))
-    return starts, np.diff(starts, append=strings), hashes[anchors[starts]].view(np.int64)
+    eights = packed(np.frombuffer(text, np.uint8))[:-7]
+    return anchored_segments(gram_hashes(eights, 8, GRAM), LENGTH - GRAM + 1)
 
 
 SEGMENTS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("strings", T.IntegerType()), T.StructField("anchor", T.LongType()), T.StructField("content", T.LongType())]))
@@ -181,31 +167,28 @@ def compare_pieces(pieces: DataFrame) -> DataFrame:
     return ordered.mapInArrow(compare, T.StructType([*fields, T.StructField("start", T.IntegerType()), T.StructField("strings", T.IntegerType())]))
 
 
-def compare_hashes(strings: DataFrame) -> DataFrame:
-    """Strings (key, row_key, start) whose key occurs again: rows (row_key, start, strings).
+def compare_digests(strings: DataFrame) -> DataFrame:
+    """Strings (row_key, start, digest) whose digest occurs again: rows (row_key, start, strings).
 
-    Keys are counted in part before the shuffle and joined back row by row, so a
+    Digests are counted in part before the shuffle and joined back row by row, so a
     string that very many texts hold is never gathered in one place.
     """
-    again = strings.groupBy("key").count().where("count > 1").select("key")
-    return strings.join(again, "key").select("row_key", "start", F.lit(1).alias("strings"))
+    again = strings.groupBy("digest").count().where("count > 1").select("digest")
+    return strings.join(again, "digest").select("row_key", "start", F.lit(1).alias("strings"))
 
 
-@F.arrow_udf(T.ArrayType(T.StructType([T.StructField("key", T.LongType()), T.StructField("start", T.IntegerType()), T.StructField("content", T.BinaryType())])))
+@F.arrow_udf(T.ArrayType(struct_type(key=T.LongType(), start=T.IntegerType(), content=T.BinaryType())))
 def cut_pieces(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-    """The contents of the wanted segments, or their single strings' hashes where an anchor is split."""
+    """The contents of the wanted segments."""
+    kind = pa.list_(pa.struct([("key", pa.int64()), ("start", pa.int32()), ("content", pa.binary())]))
+    return pa.array(([{"key": s["anchor"], "start": s["start"], "content": text[s["start"] : s["start"] + s["strings"] + LENGTH - 1]} for s in own] for text, own in zip(byte_values(texts), wanted.to_pylist())), kind)
 
-    def pieces(text: bytes, own: list[dict]) -> Iterator[dict]:
-        for segment in own:
-            start, end = segment["start"], segment["start"] + segment["strings"]
-            if segment["split"]:
-                for i in range(start, end):
-                    yield {"key": signed(xxh64_intdigest(text[i : i + LENGTH])), "start": i, "content": None}
-            else:
-                yield {"key": segment["anchor"], "start": start, "content": text[start : end + LENGTH - 1]}
 
-    kind = pa.list_(pa.struct([("key", pa.int64()), ("start", pa.int32()), ("content", pa.binary())]))
-    return pa.array((list(pieces(text, own)) for text, own in zip(byte_values(texts), wanted.to_pylist())), kind)
+@F.arrow_udf(T.ArrayType(struct_type(start=T.IntegerType(), digest=T.BinaryType())))
+def string_digests(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    """A digest of each single string of the wanted segments."""
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("digest", pa.binary())]))
+    return pa.array(([{"start": i, "digest": xxh3_128_digest(text[i : i + LENGTH])} for s in own for i in range(s["start"], s["start"] + s["strings"])] for text, own in zip(byte_values(texts), wanted.to_pylist())), kind)
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -222,34 +205,22 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     listed = known.where((F.col("n_contents") > 1) & (F.struct("row_key", "start") == F.col("first")))
     split = F.col("n_contents") > MAX_CONTENTS
 
-    def pieces(some: DataFrame) -> DataFrame:
-        wanted = some.groupBy("row_key").agg(F.collect_list(F.struct("anchor", "start", "strings", split.alias("split"))).alias("wanted"))
-        return texts.join(wanted, "row_key").select("row_key", F.explode(cut_pieces("text", "wanted")).alias("p")).select("row_key", "p.*")
+    def cut(some: DataFrame, udf) -> DataFrame:
+        wanted = some.groupBy("row_key").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("wanted"))
+        return texts.join(wanted, "row_key").select("row_key", F.explode(udf("text", "wanted")).alias("p")).select("row_key", "p.*")
 
-    partial = saved(compare_pieces(pieces(listed.where(~split))), "repeat-partial")
+    partial = saved(compare_pieces(cut(listed.where(~split), cut_pieces)), "repeat-partial")
     if not shared.where(split).isEmpty():
-        strings = saved(pieces(listed.where(split)).drop("content"), "repeat-strings")
-        partial = partial.unionByName(compare_hashes(strings))
+        strings = saved(cut(listed.where(split), string_digests), "repeat-strings")
+        partial = partial.unionByName(compare_digests(strings))
     return whole.unionByName(partial).groupBy("row_key").agg(F.collect_set(F.struct("start", "strings")).alias("found"))
 
 
-def removed_spans(found: list[dict]) -> list[tuple[int, int]]:
-    """Maximal byte spans covered by runs of repeated strings."""
-    spans: list[tuple[int, int]] = []
-    for start, strings in sorted((run["start"], run["strings"]) for run in found):
-        end = start + strings + LENGTH - 1
-        if spans and start <= spans[-1][1]:
-            spans[-1] = (spans[-1][0], max(end, spans[-1][1]))
-        else:
-            spans.append((start, end))
-    return spans
-
-
 @F.arrow_udf(T.StructType([T.StructField("spans", T.ArrayType(T.ArrayType(T.IntegerType()))), T.StructField("kept", T.BinaryType())]))
 def cut_repeats(texts: pa.Array, found: pa.Array) -> pa.Array:
     spans, kept = [], []
     for text, own in zip(byte_values(texts), found):
-        spans.append(removed_spans(own.as_py() or []))
+        spans.append(covered_spans(((run["start"], run["strings"]) for run in own.as_py() or []), LENGTH))
         ends = [0, *(end for _, end in spans[-1])]
         kept.append(b"".join(text[a:b] for a, b in zip(ends, [*(start for start, _ in spans[-1]), len(text)])))
     return pa.StructArray.from_arrays([pa.array(spans, pa.list_(pa.list_(pa.int32()))), pa.array(kept, pa.binary())], ["spans", "kept"])

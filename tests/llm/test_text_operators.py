@@ -86,8 +86,8 @@ def test_split_anchors_give_the_same_repeats(docs, monkeypatch):
 
 
 def test_a_string_in_very_many_texts_is_found_row_by_row(spark):
-    strings = spark.range(50_000).select(F.when(F.col("id") % 100 > 0, 7).otherwise(F.col("id") + 100).alias("key"), F.struct("id").alias("row_key"), F.lit(3).alias("start"))
-    found = repeats.compare_hashes(strings)
+    strings = spark.range(50_000).select(F.when(F.col("id") % 100 > 0, 7).otherwise(F.col("id") + 100).alias("digest"), F.struct("id").alias("row_key"), F.lit(3).alias("start"))
+    found = repeats.compare_digests(strings)
     assert found.where("start = 3 and strings = 1 and row_key.id % 100 > 0").count() == found.count() == 49_500
     assert "InArrow" not in found._jdf.queryExecution().toString()
 
@@ -223,7 +223,7 @@ def test_paraphrased_benchmark_items_are_found(spark, no_docs):
     documents += [(100 + i, prose(rng, 400, 50_000)) for i in range(40)] + [(200, None), (201, "")]
     docs = spark.createDataFrame(documents, "doc_id bigint, text string")
     benchmark = spark.createDataFrame([*items, (98, None), (99, "")], "item_id bigint, text string")
-    found = docs.select("doc_id", F.explode(decontamination.leaks(docs, benchmark)).alias("leak"))
+    found = decontamination.with_leaks(docs, benchmark, "found").select("doc_id", F.explode("found").alias("leak"))
     assert {(r.doc_id, r.leak.item_id) for r in found.collect()} == expected
     assert decontamination.without_leaks(docs, benchmark).count() == 42
     assert decontamination.without_leaks(no_docs, benchmark).count() == 0
@@ -241,7 +241,7 @@ def test_items_of_a_large_benchmark_are_found(spark):
         documents.append((i, f"{prose(rng, 30, 50_000)} {' '.join(words)} {prose(rng, 30, 50_000)}"))
     docs = spark.createDataFrame(documents, "doc_id bigint, text string")
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    found = docs.select("doc_id", F.explode(decontamination.leaks(docs, benchmark)).alias("leak"))
+    found = decontamination.with_leaks(docs, benchmark, "found").select("doc_id", F.explode("found").alias("leak"))
     assert {(r.doc_id, r.leak.item_id) for r in found.collect()} == {(i, i) for i, _ in items}
 
 
