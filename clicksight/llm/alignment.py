@@ -22,9 +22,10 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +38,11 @@ from tokenizers import Tokenizer
 from clicksight.llm.common import free_name, saved, struct_type
 
 PIECE_WORK = 1 << 16
-TEXTS_AT_ONCE = 1 << 22
+TEXTS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1 << 13
 CACHED_TOKENS = 1 << 20
 WORD_START = re.compile(r"(?s)(?<=\S) (?=.)")
+ENDS_WELL = re.compile(r"(?s).*\S\Z").match
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 # Byte-level vocabularies write printable bytes as themselves and the others, in order, from U+0100 on.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -94,22 +97,35 @@ class WordTokens(dict):
         super().clear()
         self.ids, self.starts, self.whole = (array("i"), array("i")), (array("q", [0]), array("q", [0])), array("b")
 
-    def __missing__(self, word: str) -> int:
-        whole = True
-        for tokens, ids, starts in zip(self.tokenizers, self.ids, self.starts):
-            own = tokens.encode(word)
-            whole &= b"".join(map(tokens.values.__getitem__, own)) == b" " + word.encode()
-            ids.extend(own)
-            starts.append(len(ids))
-        self.whole.append(whole)
-        self[word] = len(self)
-        return len(self) - 1
+    def learn(self, words: list[str]) -> None:
+        """Encode new words, all at once where possible: joined by spaces they keep their tokens.
+
+        Not so words that end in white space or that a tokenizer does not give back.
+        """
+        text = " ".join(words)
+        ids = [tokens.encode(text) for tokens in self.tokenizers]
+        whole = all(b"".join(map(tokens.values.__getitem__, own)) == b" " + text.encode() for tokens, own in zip(self.tokenizers, ids))
+        if len(words) > 1 and not (whole and all(map(ENDS_WELL, words))):
+            self.learn(words[: len(words) // 2])
+            self.learn(words[len(words) // 2 :])
+            return
+        ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        for own, lengths, kept, starts in zip(ids, self.lengths, self.ids, self.starts):
+            counts = np.searchsorted(np.cumsum(lengths[own]), ends, side="right") if whole else np.full(len(words), len(own))
+            starts.extend((len(kept) + counts).tolist())
+            kept.extend(own)
+        self.whole.extend([whole] * len(words))
+        self.update(zip(words, range(len(self), len(self) + len(words))))
 
     def tokens(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For A and then B, the ids of all texts and the number of ids of each text."""
         if sum(map(len, self.ids)) > CACHED_TOKENS:
             self.clear()
-        words = [np.fromiter(map(self.__getitem__, WORD_START.split(text)), np.int64) if text else np.zeros(0, np.int64) for text in texts]
+        split = [WORD_START.split(text) if text else [] for text in texts]
+        new = list(set(chain.from_iterable(split)).difference(self))
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            self.learn(new[i : i + WORDS_AT_ONCE])
+        words = [np.fromiter(map(self.__getitem__, own), np.int64, len(own)) for own in split]
         whole = np.array(self.whole, bool)
         words = [own if whole[own].all() else own[:0] for own in words]
         ends, words = np.cumsum([len(own) for own in words]), np.concatenate(words)
@@ -170,29 +186,36 @@ def aligned_texts(texts: list[str | None], words: WordTokens) -> pa.Array:
     return pa.StructArray.from_arrays(columns, FIELDS)
 
 
-def aligned(docs: DataFrame, a_path: str, b_path: str, name: str = "alignment") -> DataFrame:
-    """``docs`` with a column for the text's alignment: ``a_ids``, ``b_ids``, ``a_ends`` and ``b_ends``.
+def with_alignments(docs: DataFrame, a_path: str, b_path: str, name: str, function: Callable[[pa.Array], pa.Array], kind: T.DataType) -> DataFrame:
+    """``docs`` with a new column of what ``function`` makes of the alignments of some texts at a time.
 
-    Group g holds the ids from ``ends[g - 1]`` up to ``ends[g]`` on both sides. An
-    existing column called ``name`` stays; the new one then gets an underscore in front.
+    An existing column called ``name`` stays; the new one then gets an underscore in front.
     """
     with open(a_path, encoding="utf-8") as a_file, open(b_path, "rb") as b_file:
         definitions = docs.sparkSession.sparkContext.broadcast((a_file.read(), b_file.read()))
 
-    @F.arrow_udf(struct_type(**dict.fromkeys(FIELDS, INTS)))
+    @F.arrow_udf(kind)
     def align(texts: pa.Array) -> pa.Array:
         words, done, waiting, size = word_tokens(*definitions.value), [], [], 0
         for value in texts:
             waiting.append(value.as_py())
             size += len(waiting[-1] or "")
             if size >= TEXTS_AT_ONCE:
-                done.append(aligned_texts(waiting, words))
+                done.append(function(aligned_texts(waiting, words)))
                 waiting, size = [], 0
-        return pa.concat_arrays([*done, aligned_texts(waiting, words)] if waiting else done)
+        return pa.concat_arrays([*done, function(aligned_texts(waiting, words))] if waiting else done)
 
     return docs.withColumn(free_name(docs, name), align("text"))
 
 
+def aligned(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
+    """``docs`` with the text's ``alignment``: ``a_ids``, ``b_ids``, ``a_ends`` and ``b_ends``.
+
+    Group g holds the ids from ``ends[g - 1]`` up to ``ends[g]`` on both sides.
+    """
+    return with_alignments(docs, a_path, b_path, "alignment", lambda alignments: alignments, struct_type(**dict.fromkeys(FIELDS, INTS)))
+
+
 class LinkCounts:
     """How often each pair of ids is linked in the whole corpus, for lookup in workers.
 
@@ -231,7 +254,9 @@ def marked_names(ids: int) -> np.ndarray:
     return np.array([b"%d%c" % (i, mark) for i in range(ids) for mark in b",|;"], object)
 
 
-@F.arrow_udf(struct_type(n_a=T.LongType(), n_b=T.LongType(), links=T.ArrayType(T.LongType(), False), groups_sha256=T.StringType()))
+DESCRIPTION = struct_type(n_a=T.LongType(), n_b=T.LongType(), links=T.ArrayType(T.LongType(), False), groups_sha256=T.StringType())
+
+
 def described(alignments: pa.Array) -> pa.Array:
     """Numbers of tokens, links and a digest of the groups of each alignment."""
     columns = [(alignments.field(i).values.to_numpy(), alignments.field(i).offsets.to_numpy()) for i in range(len(FIELDS))]
@@ -266,8 +291,8 @@ def alignment_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """For every document, how its tokens align and how typical its links are of the whole corpus."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    rows = aligned(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
-    rows = saved(rows.select("doc_id", described("alignment").alias("found")).select("doc_id", "found.*"), "alignments")
+    rows = with_alignments(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"), "found", described, DESCRIPTION)
+    rows = saved(rows.select("doc_id", "found.*"), "alignments")
     groups = F.size("links").cast("long")
     found = rows.select("doc_id", "n_a", "n_b", groups.alias("n_groups"), groups.alias("n_links"), typical_links(rows).alias("typical"), "groups_sha256")
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "typical.*", "groups_sha256")
