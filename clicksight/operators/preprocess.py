@@ -291,6 +291,54 @@ def ordered_target_stats(
     return fit_enc.unionByName(other)
 
 
+@dataclass
+class TargetStatsState:
+    """Target statistics of all fit rows, for rows scored later.
+
+    ``table`` holds one encoding per attribute and value. It is joined by value, so a
+    vocabulary of any size works; unseen values take the prior.
+    """
+
+    numeric: list[str]
+    categorical: list[str]
+    prior: float
+    table: DataFrame
+
+    def to_json(self) -> str:
+        return json.dumps({"numeric": self.numeric, "categorical": self.categorical, "prior": self.prior}, sort_keys=True)
+
+    @staticmethod
+    def from_json(text: str, table: DataFrame) -> TargetStatsState:
+        return TargetStatsState(**json.loads(text), table=table)
+
+    def feature_names(self) -> list[str]:
+        return [*self.numeric, *self.categorical]
+
+    def transform(self, df: DataFrame, out: str = "features") -> DataFrame:
+        """Add the design vector: numbers with nulls as 0, then each category's encoding."""
+        columns, names = df.columns, [f"__encoding_{i}" for i in range(len(self.categorical))]
+        for c, name in zip(self.categorical, names):
+            own = self.table.where(F.col("attribute") == c).select(F.col("value").alias(f"{name}_value"), F.col("encoding").alias(name))
+            df = df.join(own, F.coalesce(F.col(c).cast("string"), F.lit(MISSING_TEXT)) == F.col(f"{name}_value"), "left")
+        numbers = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in self.numeric]
+        return df.select(*columns, F.array(*numbers, *[F.coalesce(name, F.lit(self.prior)) for name in names]).alias(out))
+
+
+def fit_target_stats(
+    fit_rows: DataFrame,
+    numeric: Sequence[str] = NUMERIC_FEATURES,
+    categorical: Sequence[str] = CATEGORICALS,
+    label: str = "label",
+    prior: float = 0.5,
+) -> TargetStatsState:
+    """The encodings that :func:`ordered_target_stats` gives to rows outside the fit."""
+    filled = fit_rows.select(label, *[F.coalesce(F.col(c).cast("string"), F.lit(MISSING_TEXT)).alias(c) for c in categorical])
+    table = _long_categories(filled, [label], categorical).groupBy("attribute", "value").agg(
+        ((F.sum(F.col(label).cast("double")) + F.lit(prior)) / (F.count(F.lit(1)) + F.lit(1.0))).alias("encoding")
+    )
+    return TargetStatsState(list(numeric), list(categorical), prior, table)
+
+
 def wide_encodings(long_enc: DataFrame, keys: Sequence[str] = ENTITY_KEYS, categorical: Sequence[str] = CATEGORICALS, suffix: str = "_enc") -> DataFrame:
     """Turn long (keys, attribute, encoding) rows into one column per attribute."""
     return long_enc.groupBy(*keys).agg(

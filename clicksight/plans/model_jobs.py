@@ -22,7 +22,8 @@ from clicksight.operators.features import (
     NUMERIC_ATTRIBUTES,
     NUMERIC_FEATURES,
 )
-from clicksight.operators.splits import stratified_parts
+from clicksight.operators.splits import stratified_folds, stratified_parts
+from clicksight.operators.symmetric_boosting import symmetric_boosting
 from clicksight.plans.bundles import Bundle, load_bundle, save_bundle
 from clicksight.plans.inputs import features_of
 from clicksight.session import materialize, new_output_dir
@@ -199,10 +200,8 @@ def boosting_subsampled_job(
         categorical=[c for c in alt if c in CATEGORICALS],
     )
     rows = materialize(rows)
-    model = M.gradient_boosting(
-        rows.where(F.col("fit_row")), rounds, learning_rate, max_depth, subsample, feature_subset=str(feature_fraction), seed=seed
-    )
-    return _scored(M.probability_of_one(model, rows))
+    model = symmetric_boosting(rows.where(F.col("fit_row")), rounds, max_depth, learning_rate, 1.0, subsample, feature_fraction, seed=seed)
+    return _scored(model.score(rows))
 
 
 def categorical_boosting_rows(rows: DataFrame, prior: float = 0.5, seed: int = 42) -> DataFrame:
@@ -215,33 +214,27 @@ def categorical_boosting_rows(rows: DataFrame, prior: float = 0.5, seed: int = 4
 
 
 def boosting_categorical_job(
-    spark, data_dir, cutoff: int = CUTOFF, rounds: int = 500, max_depth: int = 6, learning_rate: float = 0.05, seed: int = 42
+    spark, data_dir, cutoff: int = CUTOFF, rounds: int = 500, max_depth: int = 6, learning_rate: float = 0.05, leaf_l2: float = 3.0, seed: int = 42
 ):
+    """Symmetric trees over all 18 features, categories encoded by ordered target statistics."""
     rows = materialize(categorical_boosting_rows(modelling_rows(spark, data_dir, cutoff), seed=seed))
-    model = M.gradient_boosting(rows.where(F.col("fit_row")), rounds, learning_rate, max_depth, 1.0, weight="weight", seed=seed)
-    return _scored(M.probability_of_one(model, rows))
+    model = symmetric_boosting(rows.where(F.col("fit_row")), rounds, max_depth, learning_rate, leaf_l2, weight="weight", seed=seed)
+    return _scored(model.score(rows))
 
 
-def calibrate_cv_job(spark, data_dir, cutoff: int = CUTOFF, folds: int = 3, num_trees: int = 300, seed: int = 42):
-    """Per fold: a forest on the other folds, a sigmoid on this fold's scores; mean of calibrated scores."""
-    from clicksight.operators.splits import stratified_folds
+def calibrated_forests(fit: DataFrame, folds: int = 3, num_trees: int = 300, seed: int = 42) -> tuple[list, list]:
+    """Per fold a forest on the other folds, and the sigmoid (a, b) of its scores on this fold."""
+    fit = materialize(stratified_folds(fit, folds, group=(), seed=seed))
+    models = [M.random_forest(fit.where(F.col("fold") != f), num_trees, 12, 2, seed=seed) for f in range(folds)]
+    return models, [M.platt_fit(M.probability_of_one(model, fit.where(F.col("fold") == f)), smoothed=False) for f, model in enumerate(models)]
 
-    _, rows = tree_rows(modelling_rows(spark, data_dir, cutoff))
-    rows = P.with_balanced_weight(rows, "fit_row")
-    fit = materialize(stratified_folds(rows.where(F.col("fit_row")), folds, group=(), seed=seed))
-    scored = rows.where(~F.col("fit_row"))
-    parts = []
-    for f in range(folds):
-        model = M.random_forest(fit.where(F.col("fold") != f), num_trees, 12, 2, seed=seed)
-        held = M.probability_of_one(model, fit.where(F.col("fold") == f))
-        a, b = M.platt_fit(held, smoothed=False)
-        s = M.apply_platt(M.probability_of_one(model, scored), a, b)
-        parts.append(s.select(*ENTITY_KEYS, F.col("score").alias(f"s{f}")))
-    out = scored.select(*ENTITY_KEYS, "label")
-    for p in parts:
-        out = out.join(p, list(ENTITY_KEYS), "inner")
-    mean = sum((F.col(f"s{f}") for f in range(folds)), F.lit(0.0)) / float(folds)
-    return out.select(*ENTITY_KEYS, "label", mean.alias("score"))
+
+def calibrate_cv_job(spark, data_dir, cutoff: int = CUTOFF, folds: int = 3, num_trees: int = 300, seed: int = 42):
+    """Mean of the calibrated scores of one forest per fold."""
+    rows = modelling_rows(spark, data_dir, cutoff)
+    state, designed = tree_rows(rows)
+    models, calibrations = calibrated_forests(P.with_balanced_weight(designed, "fit_row").where(F.col("fit_row")), folds, num_trees, seed)
+    return _scored(Bundle(models, state, 0.5, {}, state.feature_names(), cutoff, calibrations).score(rows))
 
 
 def calibrate_prefit_job(spark, data_dir, cutoff: int = CUTOFF, rounds: int = 500, max_depth: int = 6, seed: int = 42):
@@ -252,9 +245,9 @@ def calibrate_prefit_job(spark, data_dir, cutoff: int = CUTOFF, rounds: int = 50
     # Encodings and weights are learnt after the split, from core rows only.
     encoded = categorical_boosting_rows(parts.withColumn("fit_row", F.col("split") == "core").drop("split"), seed=seed)
     rows = materialize(encoded.join(parts.select(*ENTITY_KEYS, "split"), list(ENTITY_KEYS)))
-    model = M.gradient_boosting(rows.where(F.col("fit_row")), rounds, 0.05, max_depth, 1.0, weight="weight", seed=seed)
-    a, b = M.platt_fit(M.probability_of_one(model, rows.where(F.col("split") == "calibration")))
-    return M.apply_platt(M.probability_of_one(model, rows.where(F.col("split") == "scored")), a, b).select(*SCORE_COLUMNS)
+    model = symmetric_boosting(rows.where(F.col("fit_row")), rounds, max_depth, weight="weight", seed=seed)
+    a, b = M.platt_fit(model.score(rows.where(F.col("split") == "calibration")))
+    return M.apply_platt(model.score(rows.where(F.col("split") == "scored")), a, b).select(*SCORE_COLUMNS)
 
 
 # Bundles ------------------------------------------------------------------
@@ -264,7 +257,7 @@ def weighted_logistic_bundle(rows: DataFrame, cutoff: int, C: float = 1.0, thres
     designed = P.with_balanced_weight(designed, "fit_row")
     model = M.logistic(designed.where(F.col("fit_row")), "l2", C, weight="weight")
     params = {"C": C, "class_weight": "balanced", "penalty": "l2"}
-    return Bundle(model, state, threshold, params, state.feature_names(), cutoff)
+    return Bundle([model], state, threshold, params, state.feature_names(), cutoff)
 
 
 def model_store_job(spark, data_dir, cutoff: int = CUTOFF, output_dir: str | None = None):
@@ -317,6 +310,4 @@ def nested_split_job(spark, data_dir, seed: int = 42):
 
 
 def stratified_folds_job(spark, data_dir, k: int = 5, seed: int = 42):
-    from clicksight.operators.splits import stratified_folds
-
     return _split_view(stratified_folds(features_of(spark, data_dir), k, ["cutoff"], seed=seed), "fold")

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from clicksight.operators import models as M
 from clicksight.operators import preprocess as P
-from clicksight.operators.staged import staged_margins
+from clicksight.operators.symmetric_boosting import SymmetricTrees, symmetric_boosting
+from clicksight.plans import registry
 from clicksight.plans.bundles import Bundle, load_bundle, save_bundle
 
 N, D = 240, 4
@@ -79,12 +80,88 @@ def test_bootstrap_weights_are_poisson_like(spark):
     assert w[0] == pytest.approx(1.0, abs=0.03) and w[1] == pytest.approx(np.exp(-1), abs=0.02)
 
 
-def test_staged_margins_end_at_model_score(data):
+def plain_symmetric_boosting(X, y, w, rounds, depth, rate, l2):
+    """Margins of boosted symmetric trees, trying every value of every feature as a threshold."""
+    margin = np.zeros(len(y))
+    for _ in range(rounds):
+        p = 1 / (1 + np.exp(-margin))
+        g, h, leaf = w * (y - p), w * p * (1 - p), np.zeros(len(y), int)
+        for level in range(depth):
+            best = None
+            for j in range(X.shape[1]):
+                for t in np.unique(X[:, j])[:-1]:
+                    new = leaf + (X[:, j] > t) * (1 << level)
+                    gain = (np.bincount(new, g) ** 2 / (np.bincount(new, h) + l2)).sum()
+                    if best is None or gain > best[0] + 1e-6:
+                        best = gain, new
+            leaf = best[1]
+        margin = margin + rate * (np.bincount(leaf, g) / (np.bincount(leaf, h) + l2))[leaf]
+    return margin
+
+
+def test_symmetric_boosting_matches_plain_fit(spark, data, tmp_path):
     X, y, df = data
-    m = M.gradient_boosting(df, rounds=8, learning_rate=0.1, max_depth=3, subsample=1.0)
-    last = {r.id_student: r.margins[-1] for r in staged_margins(m, df).collect()}
-    p = {r.id_student: r.score for r in M.probability_of_one(m, df).collect()}
-    assert all(abs(1 / (1 + np.exp(-2 * last[i])) - p[i]) < 1e-12 for i in p)
+    coarse = np.round(X * 2)
+    w = np.where(y == 1, 1.5, 0.75)
+    rows = spark.createDataFrame([(i, int(y[i]), float(w[i]), coarse[i].tolist()) for i in range(N)], "id long, label int, w double, features array<double>")
+    model = symmetric_boosting(rows.repartition(5), 4, 3, 0.3, 3.0, weight="w")
+    expected = plain_symmetric_boosting(coarse, y, w, 4, 3, 0.3, 3.0)
+    got = {r.id: r for r in model.staged_margins(model.score(rows)).collect()}
+    assert np.abs(np.array([got[i].margins[-1] for i in range(N)]) - expected).max() < 1e-4
+    assert all(abs(got[i].score - 1 / (1 + np.exp(-got[i].margins[-1]))) < 1e-12 for i in range(N))
+    model.save(spark, f"{tmp_path}/trees")
+    again = SymmetricTrees.load(spark, f"{tmp_path}/trees")
+    assert all((getattr(again, f) == getattr(model, f)).all() for f in ("features", "thresholds", "leaves"))
+
+
+def test_each_tree_uses_only_its_sample_of_features(data):
+    X, y, df = data
+    model = symmetric_boosting(df, 30, 3, feature_fraction=0.25, subsample=0.5)
+    used = [set(features) for features in model.features.tolist()]
+    assert all(len(own) == 1 for own in used) and len(set.union(*used)) > 1
+    again = symmetric_boosting(df.repartition(7), 30, 3, feature_fraction=0.25, subsample=0.5)
+    assert (again.leaves == model.leaves).all()
+
+
+def test_boosting_on_constant_and_missing_features(spark):
+    rows = spark.createDataFrame([(i, i % 2, [1.0, None if i % 2 else 5.0]) for i in range(40)], "id long, label int, features array<double>")
+    scores = {r.label: r.score for r in symmetric_boosting(rows, 20, 2).score(rows).collect()}
+    assert scores[1] > 0.5 > scores[0]
+    same = rows.withColumn("features", F.array(F.lit(1.0)))
+    assert {round(r.score, 9) for r in symmetric_boosting(same, 3, 2).score(same).collect()} == {0.5}
+
+
+@pytest.fixture(scope="module")
+def students(spark):
+    """Invented feature rows of two presentations."""
+    regions = ["North", "South", "Isle", None]
+    rows = spark.range(160).select(
+        F.lit("M").alias("code_module"),
+        F.when(F.col("id") < 100, "2031A").otherwise("2032A").alias("code_presentation"),
+        F.col("id").alias("id_student"),
+        (F.xxhash64("id") % 2 == 0).cast("int").alias("label"),
+        *[F.when(F.col("id") % 17 != i, F.abs(F.xxhash64("id", F.lit(c))) % 50 + F.when(F.xxhash64("id") % 2 == 0, 15).otherwise(0)).cast("long").alias(c) for i, c in enumerate(P.NUMERIC_FEATURES)],
+        *[F.element_at(F.array(*map(F.lit, regions)), (F.abs(F.xxhash64("id", F.lit(c))) % 4 + 1).cast("int")).alias(c) for c in P.CATEGORICALS],
+    )
+    return rows.withColumn("fit_row", F.col("id_student") < 100).cache()
+
+
+def test_every_model_kind_scores_again_from_storage(spark, students, tmp_path):
+    """Also where the rows to score hold categories that were never seen."""
+    held = students.where("not fit_row").withColumn("region", F.when(F.col("id_student") % 2 == 0, "Moon").otherwise(F.col("region")))
+    kinds = registry.model_kinds(students, rounds=4, num_trees=5)
+    table = registry.register_models(spark, kinds, held, f"{tmp_path}/models").collect()
+    assert {r.model: r.n_features for r in table} == dict.fromkeys(kinds, 18) | {"boosting_subsampled": 6}
+    assert {(r.scored_rows, r.score_gap, r.threshold, r.cutoff) for r in table} == {(60, 0.0, 0.5, 27)}
+    assert all(r.auc > 0.6 for r in table)
+
+
+def test_stored_target_statistics_equal_those_of_rows_outside_the_fit(students):
+    wide = P.wide_encodings(P.ordered_target_stats(students))
+    direct = {r.id_student: [r[f"{c}_enc"] for c in P.CATEGORICALS] for r in wide.collect()}
+    state = P.fit_target_stats(students.where("fit_row"))
+    for row in state.transform(students.where("not fit_row")).collect():
+        assert row.features[-len(P.CATEGORICALS) :] == direct[row.id_student]
 
 
 def test_bundle_round_trip_scores_identically(spark, data, tmp_path):
@@ -92,7 +169,7 @@ def test_bundle_round_trip_scores_identically(spark, data, tmp_path):
     rows = df.select("code_module", "code_presentation", "id_student", "label", *[F.col("features")[j].alias(f"x{j}") for j in range(D)])
     state = P.fit_preprocessor(rows, numeric=[f"x{j}" for j in range(D)], categorical=[], encoding="none")
     model = M.logistic(state.transform(rows), "l2", 1.0)
-    b = Bundle(model, state, 0.4, {"C": 1.0}, state.feature_names(), 27)
+    b = Bundle([model], state, 0.4, {"C": 1.0}, state.feature_names(), 27)
     loaded = load_bundle(spark, save_bundle(spark, b, str(tmp_path / "bundle")))
     a = {r.id_student: r.score for r in b.score(rows).collect()}
     c = {r.id_student: r.score for r in loaded.score(rows).collect()}
