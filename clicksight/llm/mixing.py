@@ -96,7 +96,7 @@ def decide(rows: pa.Table, last: bool) -> pa.Table:
 def balanced_copies(docs: DataFrame, **options) -> DataFrame:
     """Copies of each document in the mix.
 
-    Returns (row_key, size, source_size, target, copies), one row per input
+    Returns (row_key, source, size, source_size, target, copies), one row per input
     row. Documents without words have nothing to balance and are taken once.
     """
     sizes = saved(docs.select(row_key(docs).alias("row_key"), "source", n_words(docs["text"]).alias("size")), "mix-sizes")
@@ -118,7 +118,7 @@ def balanced_copies(docs: DataFrame, **options) -> DataFrame:
         undecided = passed.where("p > 0 and p < 1")
         blocks = -(-blocks * LANDING // BLOCK)
     copies = (F.col("whole") + F.round("p")).cast("int").alias("copies")
-    return decided.unionByName(_by_block(undecided, 1)).select("row_key", "size", "source_size", "target", copies)
+    return decided.unionByName(_by_block(undecided, 1)).select("row_key", "source", "size", "source_size", "target", copies)
 
 
 def _by_block(rows: DataFrame, blocks: int) -> DataFrame:
@@ -133,9 +133,10 @@ def _by_block(rows: DataFrame, blocks: int) -> DataFrame:
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it."""
     key, copies, turn = (free_name(docs, name) for name in ("row_key", "mix_copies", "mix_turn"))
-    taken = balanced_copies(docs, **options).groupBy(F.col("row_key").alias(key)).agg(F.collect_list("copies").alias(copies))
-    # Fully repeated rows share a key; each takes its own entry of the list.
-    keyed = docs.withColumn(key, row_key(docs)).join(taken, key)
+    own = F.struct("row_key", "source")
+    taken = balanced_copies(docs, **options).groupBy(own.alias(key)).agg(F.collect_list("copies").alias(copies))
+    # Rows of one source with the same id and text share a key; each takes its own entry of the list.
+    keyed = docs.withColumn(key, F.struct(row_key(docs).alias("row_key"), docs["source"])).join(taken, key)
     keyed = keyed.withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(F.lit(1))))
     repeats = F.array_repeat(F.lit(1), F.element_at(copies, F.col(turn)))
     return keyed.withColumn(turn, F.explode(repeats)).select(*(docs[c] for c in docs.columns))

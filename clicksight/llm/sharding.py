@@ -61,11 +61,12 @@ def shard_directory(sizes: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame
 def sharded(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """``docs`` with the columns shard (a bit prefix), shard_bytes and shard_docs."""
     bits = free_name(docs, "hash_bits")
-    sizes = docs.select(hash_bits(docs).alias("bits"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
-    directory = saved(shard_directory(saved(sizes, "shard-sizes"), max_bytes), "shard-directory")
+    # Stored once: a second run of the plan could number repeated rows in another way.
+    keyed = saved(docs.withColumn(bits, hash_bits(docs)), "shard-documents")
+    sizes = keyed.select(F.col(bits).alias("bits"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
+    directory = saved(shard_directory(sizes, max_bytes), "shard-directory")
     # Shards share at least their shortest length of bits with the documents in them.
     shortest = directory.agg(F.min(F.length("shard"))).first()[0] or 0
-    keyed = docs.withColumn(bits, hash_bits(docs))
     names = {c: free_name(docs, c) for c in directory.columns}
     directory = directory.withColumnsRenamed(names)
     shard = F.col(names["shard"])

@@ -160,7 +160,8 @@ def feature(word: str, stems: set[str]) -> int:
 
 
 def sentences_of(text: str) -> list[list[str]]:
-    return [TOKEN.findall(sentence) for sentence in SENTENCE_END.split(text.lower())]
+    """Lower-case tokens of each sentence. The text is cut as it stands: lower case may be longer, which would shift places."""
+    return [list(map(str.lower, TOKEN.findall(sentence))) for sentence in SENTENCE_END.split(text)]
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, max_docs: int = TRAIN_DOCUMENTS) -> DataFrame:

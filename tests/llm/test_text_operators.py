@@ -322,3 +322,29 @@ def test_wrapped_licence_headers():
                 found = licences.notices_in(text, weights)
                 assert [n["family"] for n in found] == [family], (family, width, mark)
                 assert 8 <= found[0]["start"] < found[0]["end"] <= len(text) - 8
+
+
+def test_a_mix_keeps_equal_documents_of_two_sources_apart(spark):
+    """The same made-up texts under both sources: each source meets its own target."""
+    rng = random.Random(9)
+    texts = [prose(rng, rng.randint(20, 60)) for _ in range(120)]
+    docs = spark.createDataFrame([(i, text, source) for source in "ab" for i, text in enumerate(texts)], "doc_id bigint, text string, source string")
+    targets = {r.source: r.target for r in mixing.balanced_copies(docs).select("source", "target").distinct().collect()}
+    taken = {r.source: r.n for r in mixing.mixed(docs).groupBy("source").agg(F.sum(mixing.n_words(F.col("text"))).alias("n")).collect()}
+    assert all(abs(taken[source] - target) < 60 for source, target in targets.items()) and targets["a"] > 2 * targets["b"]
+
+
+def test_toxic_spans_fit_letters_that_grow_in_lower_case():
+    """A capital I with a dot is two characters in lower case; made-up words."""
+    text = "İİİ fine. Nasty word"
+    weights = np.full(toxicity.BUCKETS + 1, -5.0)
+    weights[-1] = 0
+    weights[toxicity.bucket("nasty")] = 5
+    _, spans = toxicity.tag_texts([text], toxicity.Model({"nasty"}, weights, np.zeros((2, 2))), {})
+    assert [text[a:b] for a, b in spans[0]] == ["Nasty"]
+
+
+def test_shards_hold_every_repeated_row(spark):
+    docs = spark.createDataFrame([(1, "same text")] * 300, "doc_id bigint, text string").repartition(7)
+    rows = sharding.sharded(docs, max_bytes=100).collect()
+    assert len(rows) == 300 and max(r.shard_bytes for r in rows) <= 100
