@@ -11,13 +11,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clicksight.operators import features as feat
 from clicksight.operators import profile, quality
 from clicksight.plans.inputs import features_of, load_inputs
 from clicksight.session import new_output_dir
-from clicksight.sources.sinks import write_cutoff_slices, write_table
+from clicksight.sources.sinks import read_tagged_rows, write_cutoff_slices, write_table
 from clicksight.sources.tables import read_feature_notes
 
 
@@ -85,9 +84,7 @@ def cutoff_slices_job(
     write_table(report, f"{out}/checks")
     enriched = feat.enrich_log(i.site_visits, i.sites)
     write_cutoff_slices(enriched, f"{out}/slices", cutoffs)
-    stored_schema = T.StructType(list(enriched.schema.fields) + [T.StructField("first_cutoff", T.IntegerType())])
-    stored = spark.read.schema(stored_schema).parquet(f"{out}/slices")
-    per = stored.groupBy("first_cutoff").agg(
+    per = read_tagged_rows(spark, f"{out}/slices").groupBy("first_cutoff").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("sum_click").alias("clicks"),
         F.count_if(F.col("activity_type").isNull()).alias("untyped"),
