@@ -40,7 +40,8 @@ from clicksight.llm.common import free_name, saved, struct_type
 PIECE_WORK = 1 << 16
 TEXTS_AT_ONCE = 1 << 20
 WORDS_AT_ONCE = 1 << 13
-CACHED_TOKENS = 1 << 20
+CACHED_TOKENS = 1 << 19
+ROWS_AT_ONCE = 256
 WORD_START = re.compile(r"(?s)(?<=\S) (?=.)")
 ENDS_WELL = re.compile(r"(?s).*\S\Z").match
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -277,12 +278,15 @@ def typical_links(rows: DataFrame) -> Column:
     counted = rows.select(F.explode("links").alias("link")).groupBy("link").agg(F.count(F.lit(1)).alias("n"))
     counts = rows.sparkSession.sparkContext.broadcast(LinkCounts(counted.toArrow()))
 
+    def totals(links: pa.Array) -> pa.Array:
+        found, offsets = np.searchsorted(counts.value.links, links.flatten().to_numpy()), links.offsets.to_numpy()
+        ends = offsets - offsets[0]
+        sums = [np.append(0, np.cumsum(column[found], dtype=np.int64))[ends] for column in (counts.value.best, counts.value.counts)]
+        return pa.StructArray.from_arrays([pa.array(np.diff(own)) for own in sums], ["n_best", "count_sum"])
+
     @F.arrow_udf(struct_type(n_best=T.LongType(), count_sum=T.LongType()))
     def looked_up(links: pa.Array) -> pa.Array:
-        found = np.searchsorted(counts.value.links, links.values.to_numpy())
-        offsets = links.offsets.to_numpy()
-        totals = [np.append(0, np.cumsum(column[found], dtype=np.int64)) for column in (counts.value.best, counts.value.counts)]
-        return pa.StructArray.from_arrays([pa.array(total[offsets[1:]] - total[offsets[:-1]]) for total in totals], ["n_best", "count_sum"])
+        return pa.concat_arrays([totals(links.slice(i, ROWS_AT_ONCE)) for i in range(0, max(len(links), 1), ROWS_AT_ONCE)])
 
     return looked_up("links")
 
