@@ -25,11 +25,12 @@ from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 from hashlib import sha256
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
@@ -40,8 +41,8 @@ from clicksight.llm.common import free_name, saved, struct_type
 PIECE_WORK = 1 << 16
 TEXTS_AT_ONCE = 1 << 20
 WORDS_AT_ONCE = 1 << 13
-CACHED_TOKENS = 1 << 19
-ROWS_AT_ONCE = 256
+CACHED_TOKENS = 1 << 21
+B_ID = (1 << 32) - 1
 WORD_START = re.compile(r"(?s)(?<=\S) (?=.)")
 ENDS_WELL = re.compile(r"(?s).*\S\Z").match
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -49,7 +50,7 @@ SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_OF = {chr(b): b for b in PRINTABLE} | {chr(0x100 + i): b for i, b in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
 FIELDS = ("a_ids", "b_ids", "a_ends", "b_ends")
-INTS = T.ArrayType(T.IntegerType(), False)
+INTS = T.ArrayType(T.IntegerType())
 
 
 class ByteLevelTokens:
@@ -194,19 +195,20 @@ def with_alignments(docs: DataFrame, a_path: str, b_path: str, name: str, functi
     """
     with open(a_path, encoding="utf-8") as a_file, open(b_path, "rb") as b_file:
         definitions = docs.sparkSession.sparkContext.broadcast((a_file.read(), b_file.read()))
+    schema = T.StructType([*docs.schema.fields, T.StructField(free_name(docs, name), kind)])
 
-    @F.arrow_udf(kind)
-    def align(texts: pa.Array) -> pa.Array:
-        words, done, waiting, size = word_tokens(*definitions.value), [], [], 0
-        for value in texts:
-            waiting.append(value.as_py())
-            size += len(waiting[-1] or "")
-            if size >= TEXTS_AT_ONCE:
-                done.append(function(aligned_texts(waiting, words)))
-                waiting, size = [], 0
-        return pa.concat_arrays([*done, function(aligned_texts(waiting, words))] if waiting else done)
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_tokens(*definitions.value)
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)
+            # Tokens take several times the room of their text, so they leave in small batches.
+            cuts = np.unique([0, *np.flatnonzero(np.diff(np.cumsum(sizes) // TEXTS_AT_ONCE)) + 1, len(batch)])
+            for start, end in pairwise(cuts.tolist()):
+                part = batch.slice(start, end - start)
+                found = function(aligned_texts(part["text"].to_pylist(), words))
+                yield pa.RecordBatch.from_arrays([*part.columns, found], schema.names)
 
-    return docs.withColumn(free_name(docs, name), align("text"))
+    return docs.mapInArrow(align, schema)
 
 
 def aligned(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
@@ -217,23 +219,6 @@ def aligned(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     return with_alignments(docs, a_path, b_path, "alignment", lambda alignments: alignments, struct_type(**dict.fromkeys(FIELDS, INTS)))
 
 
-class LinkCounts:
-    """How often each pair of ids is linked in the whole corpus, for lookup in workers.
-
-    Linked tokens end at the same byte, so the shorter one is the end of the longer
-    one. A token has no more ends than bytes: the bytes of both vocabularies bound the
-    number of pairs, whatever the size of the corpus.
-    """
-
-    def __init__(self, counted: pa.Table):
-        links, n = counted["link"].to_numpy(), counted["n"].to_numpy()
-        b = links & 0xFFFFFFFF
-        highest = np.zeros(b.max(initial=0) + 1, np.int64)
-        np.maximum.at(highest, b, n)
-        order = np.argsort(links)
-        self.links, self.counts, self.best = links[order], n[order], (n == highest[b])[order]
-
-
 def link_codes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """One number for each pair of linked ids."""
     return a.astype(np.int64) << 32 | b
@@ -255,7 +240,7 @@ def marked_names(ids: int) -> np.ndarray:
     return np.array([b"%d%c" % (i, mark) for i in range(ids) for mark in b",|;"], object)
 
 
-DESCRIPTION = struct_type(n_a=T.LongType(), n_b=T.LongType(), links=T.ArrayType(T.LongType(), False), groups_sha256=T.StringType())
+DESCRIPTION = struct_type(n_a=T.LongType(), n_b=T.LongType(), links=T.ArrayType(T.LongType()), groups_sha256=T.StringType())
 
 
 def described(alignments: pa.Array) -> pa.Array:
@@ -273,22 +258,19 @@ def described(alignments: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([*sizes, linked, pa.array(digests, pa.string())], ["n_a", "n_b", "links", "groups_sha256"])
 
 
-def typical_links(rows: DataFrame) -> Column:
-    """For a column ``links``: how many links are their B id's most frequent one (``n_best``), and the sum of all links' counts."""
-    counted = rows.select(F.explode("links").alias("link")).groupBy("link").agg(F.count(F.lit(1)).alias("n"))
-    counts = rows.sparkSession.sparkContext.broadcast(LinkCounts(counted.toArrow()))
-
-    def totals(links: pa.Array) -> pa.Array:
-        found, offsets = np.searchsorted(counts.value.links, links.flatten().to_numpy()), links.offsets.to_numpy()
-        ends = offsets - offsets[0]
-        sums = [np.append(0, np.cumsum(column[found], dtype=np.int64))[ends] for column in (counts.value.best, counts.value.counts)]
-        return pa.StructArray.from_arrays([pa.array(np.diff(own)) for own in sums], ["n_best", "count_sum"])
-
-    @F.arrow_udf(struct_type(n_best=T.LongType(), count_sum=T.LongType()))
-    def looked_up(links: pa.Array) -> pa.Array:
-        return pa.concat_arrays([totals(links.slice(i, ROWS_AT_ONCE)) for i in range(0, max(len(links), 1), ROWS_AT_ONCE)])
+def typical_links(links: DataFrame) -> DataFrame:
+    """For each ``row`` of (row, link): how many links are their B id's most frequent one (``n_best``), and the sum of all links' counts.
 
-    return looked_up("links")
+    Linked tokens end at the same byte, so the shorter one is the end of the longer
+    one. A token has no more ends than bytes: the bytes of both vocabularies bound the
+    number of different links, whatever the size of the corpus, so their counts are
+    broadcast.
+    """
+    counted = saved(links.groupBy("link").agg(F.count(F.lit(1)).alias("n")), "link-counts")
+    b_id = F.col("link").bitwiseAND(F.lit(B_ID))
+    highest = counted.groupBy(b_id.alias("b_id")).agg(F.max("n").alias("highest"))
+    counts = counted.withColumn("b_id", b_id).join(highest, "b_id").select("link", "n", (F.col("n") == F.col("highest")).cast("long").alias("best"))
+    return links.join(F.broadcast(counts), "link").groupBy("row").agg(F.sum("best").alias("n_best"), F.sum("n").alias("count_sum"))
 
 
 def alignment_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -296,7 +278,9 @@ def alignment_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     rows = with_alignments(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"), "found", described, DESCRIPTION)
-    rows = saved(rows.select("doc_id", "found.*"), "alignments")
+    # Row numbers are stored, so that they stay the same wherever they are read.
+    rows = saved(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"), "alignments")
+    typical = typical_links(rows.select("row", F.explode("links").alias("link")))
     groups = F.size("links").cast("long")
-    found = rows.select("doc_id", "n_a", "n_b", groups.alias("n_groups"), groups.alias("n_links"), typical_links(rows).alias("typical"), "groups_sha256")
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "typical.*", "groups_sha256")
+    counts = rows.select("row", "doc_id", "n_a", "n_b", groups.alias("n_groups"), groups.alias("n_links"), "groups_sha256").join(typical, "row", "left")
+    return counts.fillna(0, ["n_best", "count_sum"]).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
