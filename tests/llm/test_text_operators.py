@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 import hashlib
 import os
 import random
+import re
 import textwrap
 from collections import Counter
 
@@ -287,6 +288,25 @@ def test_main_text_without_notices_inside_articles(spark):
     assert found == {i: f"Title {i}\nText {i}" for i in range(12)} | {20 + i: "Same text" for i in range(12)}
 
 
+def test_main_text_keeps_what_articles_share(spark):
+    advert = '<div class="box">Spring sale</div>'
+    # Every third article quotes the same paragraph, and one has the advert's words as its heading.
+    bodies = [f"<h1>{'Spring sale' if i == 1 else 'News'}</h1><p>Text {i}</p>" + "<p>As we said before</p>" * (i % 3 == 0) for i in range(18)]
+    bodies.append("<h1>News</h1>")
+    pages = [(i, "http://h.example/p", f"{advert}<article>{body}</article><div>Reach us</div>", "old") for i, body in enumerate(bodies)]
+    # Articles that hold a notice only are still read.
+    pages += [(100 + i, "http://n.example/p", f"<article><p>Moved to the archive</p>{f'<p>{i}</p>' * (i > 0)}</article><div>x {i}</div>", None) for i in range(8)]
+    found = {r.page_id: r for r in html_text.with_main_text(spark.createDataFrame(pages, "page_id int, url string, html string, text string")).collect()}
+    expected = {i: re.sub("<[^>]*>", "", body.replace("><", ">\n<")) for i, body in enumerate(bodies)}
+    expected = {i: re.sub(r"\n+", "\n", text).strip() for i, text in expected.items()}
+    assert {i: r._text for i, r in found.items()} == expected | {100: "Moved to the archive"} | {100 + i: str(i) for i in range(1, 8)}
+    assert found[0].text == "old"
+
+
+def test_main_text_of_no_pages(spark):
+    assert html_text.with_main_text(spark.createDataFrame([], "page_id int, url string, html string")).collect() == []
+
+
 @pytest.mark.parametrize(
     "page",
     [
