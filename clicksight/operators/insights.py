@@ -21,6 +21,7 @@ from clicksight.operators.features import (
     labelled_entities,
     site_lookup,
 )
+from clicksight.operators.joins import bounded_broadcast
 from clicksight.session import materialize
 
 COURSE_KEYS = ("code_module", "code_presentation")
@@ -71,6 +72,41 @@ def activity_rhythm(enrolments: DataFrame, log: DataFrame, cutoffs: Sequence[int
     )
 
 
+def planned_site_visits(enrolments: DataFrame, log: DataFrame, sites: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -> DataFrame:
+    """How far each entity keeps up with the sites that its course plans, per cutoff.
+
+    A site is due once its last planned week is over; week 1 starts at day 0. Each
+    due site counts once: visited in its planned weeks, else before them, else after
+    them up to the cutoff, else missed. Sites without a whole plan are left out.
+    """
+    planned = (
+        sites.dropDuplicates()
+        .where(F.col("week_from") <= F.col("week_to"))
+        .withColumns({"opens": 7 * (F.col("week_from") - 1), "closes": 7 * F.col("week_to") - 1})
+    )
+    day, opens, closes = F.col("date"), F.col("opens"), F.col("closes")
+    # The lookup is broadcast where small, so that a busy site's rows shrink to one per entity before the shuffle.
+    visits = (
+        log.where(day <= max(cutoffs))
+        .join(bounded_broadcast(planned.where(closes <= max(cutoffs))), list(SITE_KEYS))
+        .groupBy(*ENTITY_KEYS, *(c for c in planned.columns if c not in ENTITY_KEYS))
+        .agg(F.max(day.between(opens, closes)).alias("in_time"), F.max(day < opens).alias("before"), F.min(F.when(day > closes, day)).alias("after"))
+        .select("*", each_cutoff(cutoffs, since="closes"))
+    )
+    early = ~F.col("in_time") & F.col("before")
+    late = ~F.col("in_time") & ~F.col("before") & (F.col("after") <= F.col("cutoff"))
+    visited = visits.groupBy(*ENTITY_KEYS, "cutoff").agg(
+        F.count_if("in_time").alias("on_time"), F.count_if(early).alias("early"), F.count_if(late).alias("late")
+    )
+    due = planned.select(*COURSE_KEYS, each_cutoff(cutoffs, since="closes")).groupBy(*COURSE_KEYS, "cutoff").agg(F.count(F.lit(1)).alias("due_sites"))
+    entities = distinct_entities(enrolments).select(*ENTITY_KEYS, each_cutoff(cutoffs))
+    counts = entities.join(visited, [*ENTITY_KEYS, "cutoff"], "left").join(due, [*COURSE_KEYS, "cutoff"], "left")
+    missed = F.col("due_sites") - F.col("on_time") - F.col("early") - F.col("late")
+    return counts.fillna(0, ["due_sites", "on_time", "early", "late"]).select(
+        *ENTITY_KEYS, "cutoff", "due_sites", "on_time", "early", "late", missed.alias("missed")
+    )
+
+
 def entity_history(enrolments: DataFrame, log: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -> DataFrame:
     """Activity of the same student in earlier presentations, per entity and cutoff.
 

@@ -24,6 +24,12 @@ def activity_rhythm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.activity_rhythm(i.enrolments, i.site_visits)
 
 
+def planned_sites_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned learning sites that each enrolment visited on time, early, late or not at all."""
+    i = load_inputs(spark, data_dir)
+    return insights.planned_site_visits(i.enrolments, i.site_visits, i.sites)
+
+
 def entity_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the log shows of each enrolment's student in earlier presentations."""
     i = load_inputs(spark, data_dir)

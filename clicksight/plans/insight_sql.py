@@ -28,6 +28,29 @@ SELECT code_module, code_presentation, id_student, cutoff, first_day, last_day,
 FROM ents CROSS JOIN cuts LEFT JOIN per USING (code_module, code_presentation, id_student, cutoff)
 """
 
+PLANNED_SITES_SQL = f"""
+WITH {_CUTS},
+ents AS (SELECT row_number() OVER () AS e, * FROM (SELECT DISTINCT * FROM enrolments)),
+plans AS (SELECT row_number() OVER () AS s, * FROM (SELECT DISTINCT * FROM sites) WHERE week_from <= week_to),
+due AS (
+  SELECT e, s, cutoff, id_student, id_site, code_module, code_presentation, 7 * (week_from - 1) AS opens, 7 * week_to - 1 AS closes
+  FROM ents JOIN plans USING (code_module, code_presentation) JOIN cuts ON 7 * week_to - 1 <= cutoff
+),
+seen AS (
+  SELECT e, s, d.cutoff,
+         CASE WHEN bool_or(date BETWEEN opens AND closes) THEN 'on_time' WHEN bool_or(date < opens) THEN 'early'
+              WHEN count(date) > 0 THEN 'late' ELSE 'missed' END AS kind
+  FROM due d LEFT JOIN site_visits v ON v.id_student = d.id_student AND v.id_site = d.id_site
+    AND v.code_module = d.code_module AND v.code_presentation = d.code_presentation AND v.date <= d.cutoff
+  GROUP BY e, s, d.cutoff
+)
+SELECT code_module, code_presentation, id_student, cutoff, count(kind) AS due_sites,
+       count(*) FILTER (WHERE kind = 'on_time') AS on_time, count(*) FILTER (WHERE kind = 'early') AS early,
+       count(*) FILTER (WHERE kind = 'late') AS late, count(*) FILTER (WHERE kind = 'missed') AS missed
+FROM ents CROSS JOIN cuts LEFT JOIN seen USING (e, cutoff)
+GROUP BY e, code_module, code_presentation, id_student, cutoff
+"""
+
 ENTITY_HISTORY_SQL = f"""
 WITH {_CUTS},
 ents AS (SELECT DISTINCT code_module, code_presentation, id_student, num_of_prev_attempts FROM enrolments),

@@ -9,6 +9,7 @@ from tests.test_features import ENROL, LOG, small_inputs
 
 CASES = [
     (ij.activity_rhythm_job, sql.ACTIVITY_RHYTHM_SQL),
+    (ij.planned_sites_job, sql.PLANNED_SITES_SQL),
     (ij.entity_history_job, sql.ENTITY_HISTORY_SQL),
     (ij.site_outcomes_job, sql.SITE_OUTCOMES_SQL),
     (ij.cutoff_drift_job, sql.CUTOFF_DRIFT_SQL),
@@ -29,6 +30,15 @@ def test_hand_worked_rhythm(spark):
     assert found[3, 27] == (None, None, None, None, 0, 0)
 
 
+def test_each_due_site_counts_once(spark):
+    # Made-up plan: sites 1 to 4 in week 2 (days 7 to 13), site 5 without an end.
+    entity = spark.createDataFrame([("AAA", "2032B", 1, *["x"] * 5, 2, 60, "N", "Pass")], ENROL)
+    sites = spark.createDataFrame([(i, "AAA", "2032B", "quiz", 2, 2 if i < 5 else None) for i in (1, 1, 2, 3, 4, 5)], "id_site long, code_module string, code_presentation string, activity_type string, week_from int, week_to int")
+    visits = [("AAA", "2032B", 1, site, day, 1) for site, day in ((1, 6), (1, 13), (2, 6), (2, 20), (3, 14), (5, 8))]
+    found = insights.planned_site_visits(entity, spark.createDataFrame(visits, LOG), sites, (12, 13, 27)).orderBy("cutoff").collect()
+    assert [tuple(r)[3:] for r in found] == [(12, 0, 0, 0, 0, 0), (13, 4, 1, 1, 0, 2), (27, 4, 1, 1, 1, 1)]
+
+
 def test_history_ignores_the_same_and_later_presentations(spark):
     # Made-up enrolment and visits of one student in three presentations.
     entity = spark.createDataFrame([("AAA", "2032B", 1, *["x"] * 5, 2, 60, "N", "Pass")], ENROL)
