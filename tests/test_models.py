@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from clicksight.operators import models as M
@@ -51,6 +52,19 @@ def test_logistic_alpha_matches_newton(data):
     assert np.abs(got - _newton(X, y, np.ones(N), 1e-4, mean=True)).max() < 1e-5
 
 
+def observed(df):
+    """Metrics observed anywhere in the session, after which it cannot be sent to executors."""
+    seen = Observation()
+    df.observe(seen, F.count("*").alias("n")).collect()
+    return seen.get["n"]
+
+
+def test_logistic_scores_after_observed_metrics(data):
+    df = data[2]
+    assert observed(df) == N
+    assert M.probability_of_one(M.logistic(df, "l1"), df).where("score between 0 and 1").count() == N
+
+
 def test_gaussian_nb_matches_numpy(data):
     X, y, df = data
     s = np.array([r.score for r in M.probability_of_one(M.gaussian_nb(df), df).orderBy("id_student").collect()])
