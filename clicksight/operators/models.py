@@ -205,7 +205,7 @@ def random_forest(
     if weight is not None:
         rf = rf.setWeightCol(weight)
     data = training_frame(as_vectors(train)).withColumn(label, F.col(label).cast("double"))
-    return rf.fit(data)
+    return without_summary(rf.fit(data), train.sparkSession)
 
 
 def gradient_boosting(

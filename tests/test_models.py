@@ -65,6 +65,13 @@ def test_logistic_scores_after_observed_metrics(data):
     assert M.probability_of_one(M.logistic(df, "l1"), df).where("score between 0 and 1").count() == N
 
 
+def test_forest_scores_after_observed_metrics(data):
+    df = data[2]
+    assert observed(df) == N
+    forest = M.random_forest(df, 3, 3, weight=None)
+    assert M.probability_of_one(forest, df).where("score between 0 and 1").count() == N
+
+
 def test_gaussian_nb_matches_numpy(data):
     X, y, df = data
     s = np.array([r.score for r in M.probability_of_one(M.gaussian_nb(df), df).orderBy("id_student").collect()])
