@@ -50,6 +50,12 @@ def as_vectors(df: DataFrame, features: str = "features") -> DataFrame:
     return df.withColumn(VECTOR_COL, array_to_vector(F.col(features)))
 
 
+def training_partitions(n: int, rows_per_partition: int = 200_000, least_rows: int = 2_500, usual: int = 24) -> int:
+    """Partitions for ``n`` training rows: up to ``usual`` ones of at least
+    ``least_rows``, so that many cores share a fit, and more beyond ``rows_per_partition``."""
+    return max(1, min(usual, n // least_rows), math.ceil(n / rows_per_partition))
+
+
 def training_frame(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
     """Size the partitions of a training table to its row count.
 
@@ -58,8 +64,7 @@ def training_frame(df: DataFrame, rows_per_partition: int = 200_000) -> DataFram
     by row position, so rows are placed and sorted by their plain columns: the
     same rows and seed then give the same model under any partitioning before.
     """
-    n = df.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
+    parts = training_partitions(df.count(), rows_per_partition)
     plain = [f.name for f in df.schema if isinstance(f.dataType, (T.StringType, T.IntegralType, T.BooleanType))]
     order = [F.xxhash64(*plain), *plain] if plain else [F.xxhash64(*df.columns)]
     return df.repartition(parts, *order).sortWithinPartitions(*order)

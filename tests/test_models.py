@@ -72,6 +72,10 @@ def test_forest_scores_after_observed_metrics(data):
     assert M.probability_of_one(forest, df).where("score between 0 and 1").count() == N
 
 
+def test_many_cores_share_a_fit():
+    assert [M.training_partitions(n) for n in (0, 240, 20_930, 209_300, 10_000_000)] == [1, 1, 8, 24, 50]
+
+
 def test_gaussian_nb_matches_numpy(data):
     X, y, df = data
     s = np.array([r.score for r in M.probability_of_one(M.gaussian_nb(df), df).orderBy("id_student").collect()])
