@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clicksight.operators import models as M
 from clicksight.operators import preprocess as P
+from clicksight.operators import symmetric_boosting as sb
 from clicksight.operators.symmetric_boosting import SymmetricTrees, symmetric_boosting
 from clicksight.plans import registry
 from clicksight.plans.bundles import Bundle, load_bundle, save_bundle
@@ -148,6 +149,20 @@ def test_each_tree_uses_only_its_sample_of_features(data):
     assert (again.leaves == model.leaves).all()
 
 
+def test_a_tree_level_is_decided_where_its_sums_merge(spark):
+    rng = np.random.default_rng(3)
+
+    def chunk(n):
+        return sb.Chunk(rng.integers(0, 8, (3, n)).astype(np.uint8), rng.integers(0, 2, n).astype(float), np.ones(n), np.arange(n, dtype=np.uint64), np.zeros(n))
+
+    chunks, columns, n_borders = [chunk(n) for n in (50, 70, 20)], np.arange(3), np.full(3, 7)
+    work = ([], [(1, 3)], columns, 8, (1.0, 42, 0))
+    expected = sb.best_question(sum(c.sums(*work) for c in chunks), columns, n_borders, 3.0)
+    for parts in (1, 3, 5):
+        feature, bin_, values = sb.next_question(spark.sparkContext.parallelize(chunks, parts), work, columns, n_borders, 3.0)
+        assert (feature, bin_) == expected[:2] and values.tolist() == expected[2].tolist()
+
+
 def test_boosting_on_constant_and_missing_features(spark):
     rows = spark.createDataFrame([(i, i % 2, [1.0, None if i % 2 else 5.0]) for i in range(40)], "id long, label int, features array<double>")
     scores = {r.label: r.score for r in symmetric_boosting(rows, 20, 2).score(rows).collect()}
