@@ -21,6 +21,17 @@ def test_auc_log_loss_and_best_threshold(pred):
     assert b.threshold == pytest.approx(0.6) and b.f1 == pytest.approx(0.75)
 
 
+def test_staged_auc_equals_auc_of_each_stage(spark):
+    rows = spark.range(500).select(
+        F.when(F.col("id") % 11 > 0, (F.col("id") % 3 == 0).cast("int")).alias("label"),
+        F.array(*((F.col("id") * k % 17 / 4.0 - 2).cast("double") for k in (1, 5, 7)), F.lit(0.0), (F.col("id") % 3).cast("double") * 40).alias("scores"),
+    )
+    exploded = rows.select("label", F.posexplode("scores").alias("stage", "score"))
+    expected = {r.stage + 1: r.auc for r in ev.roc_auc(exploded, ["stage"]).collect()}
+    assert {r.stage: r.auc for r in ev.staged_roc_auc(rows.repartition(3), "scores").collect()} == expected
+    assert [r.auc for r in ev.staged_roc_auc(rows.where("label = 1"), "scores").collect()] == [None] * 5
+
+
 def test_threshold_sweep_table(pred):
     got = {round(r.threshold, 1): (r.tp, r.fp, r.fn, round(r.f1, 6)) for r in ev.threshold_sweep(pred).collect()}
     assert got == {
