@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import (
     GBTClassifier,
-    LogisticRegression,
     LogisticRegressionModel,
     NaiveBayes,
     RandomForestClassifier,
@@ -226,24 +225,18 @@ def platt_fit(scores: DataFrame, score: str = "score", label: str = "label", smo
     """Fit p = 1 / (1 + exp(a s + b)) by maximum likelihood.
 
     With ``smoothed`` the targets are (P + 1) / (P + 2) for label 1 and
-    1 / (N + 2) for label 0; each row enters as both classes with weights t
-    and 1 - t, and an unpenalised one-feature logistic regression fits it.
+    1 / (N + 2) for label 0, and an unpenalised one-feature logistic regression
+    fits them. The scores are computed once.
     """
     c = scores.agg(F.count_if(F.col(label) == 1).alias("P"), F.count_if(F.col(label) == 0).alias("N")).first()
     P, N = c["P"], c["N"]
     t1 = (P + 1.0) / (P + 2.0) if smoothed else 1.0
     t0 = 1.0 / (N + 2.0) if smoothed else 0.0
     t = F.when(F.col(label) == 1, F.lit(t1)).otherwise(F.lit(t0))
-    rows = scores.select(F.array(F.col(score).cast("double")).alias("features"), t.alias("__t"))
-    both = rows.select("features", F.lit(1.0).alias("__y"), F.col("__t").alias("__w")).unionByName(
-        rows.select("features", F.lit(0.0).alias("__y"), (1 - F.col("__t")).alias("__w"))
-    ).where(F.col("__w") > 0)
-    lr = LogisticRegression(
-        featuresCol=VECTOR_COL, labelCol="__y", weightCol="__w", regParam=0.0, standardization=False, maxIter=1000, tol=1e-12
-    )
-    m = lr.fit(as_vectors(both))
+    rows = scores.select(F.array(F.col(score).cast("double")).alias("features"), t.alias("target"))
     # p = sigmoid(c s + d) = 1 / (1 + exp(-c s - d)): a = -c, b = -d.
-    return -float(m.coefficients[0]), -float(m.intercept)
+    slope, intercept = fit_logistics(rows, F.array(F.lit(1.0)), label="target")[0]
+    return -float(slope), -float(intercept)
 
 
 def apply_platt(df: DataFrame, a: float, b: float, score: str = "score", out: str = "score") -> DataFrame:

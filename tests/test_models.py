@@ -100,6 +100,24 @@ def test_knn_matches_brute_force(data):
         assert got[i] == pytest.approx(y[nn].mean())
 
 
+def test_sigmoid_fit_computes_each_score_once(spark):
+    asked = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        asked.add(1)
+        return (i * 37 % 100) / 100
+
+    rows = spark.range(200, numPartitions=2).select((F.col("id") * 13 % 100 < F.col("id") * 37 % 100).cast("int").alias("label"), score("id").alias("score"))
+    a, b = M.platt_fit(rows)
+    assert asked.value == 200
+    i = np.arange(200)
+    y, s = i * 13 % 100 < i * 37 % 100, (i * 37 % 100) / 100
+    gap = 1 / (1 + np.exp(a * s + b)) - np.where(y, (y.sum() + 1) / (y.sum() + 2), 1 / ((~y).sum() + 2))
+    # At the optimum the loss has no slope.
+    assert a < 0 and abs(gap.sum()) < 1e-6 and abs(gap @ s) < 1e-6
+
+
 def test_bootstrap_weights_are_poisson_like(spark):
     df = spark.range(20000).select(F.lit("M").alias("a"), F.lit("P").alias("b"), F.col("id").alias("c"))
     w = df.select(M.poisson_one_weight(["a", "b", "c"], 42, 0).alias("w")).agg(F.avg("w"), F.avg((F.col("w") == 0).cast("int"))).first()
