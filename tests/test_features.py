@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicksight.functions.columns import clean_category
-from clicksight.operators.features import cutoff_features, enrich_log, wide_features
+from clicksight.operators.features import cumulative_activity, cutoff_features, daily_activity, enrich_log, wide_features
 from clicksight.plans import feature_jobs as fj
 from clicksight.plans import reference_sql as ref
 from tests.helpers import assert_matches_sql
@@ -113,3 +113,12 @@ def test_jobs_match_reference_sql(spark, odd, job, sql):
 
 def test_flagship_matches_reference_sql(spark, sf001):
     assert_matches_sql(fj.cutoff_features_job(spark, sf001), ref.CUTOFF_FEATURES_SQL, sf001)
+
+
+def test_daily_activity_and_later_groupings_share_one_shuffle(spark):
+    # Made-up rows for this test.
+    log = spark.createDataFrame([("A", "1", 1, 3, 5, "quiz"), ("A", "1", 1, 3, None, None), ("A", "1", 2, 9, 1, "quiz")], "code_module string, code_presentation string, id_student long, date int, sum_click long, activity_type string")
+    wide = cumulative_activity(daily_activity(log), (5, 9))
+    assert wide._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = {r["id_student"]: (r["total_clicks__5"], r["active_days__5"], r["total_clicks__9"], r["active_days__9"]) for r in wide.collect()}
+    assert found == {1: (5, 1, 5, 1), 2: (0, 0, 1, 1)}
