@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicksight.operators.features import column_roles, select_features
+from clicksight.plans.inputs import features_of, stored_features
 from clicksight.sources.sinks import read_cutoff_slice, read_tagged_rows, write_cutoff_slices, write_table
 from clicksight.sources.tables import read_csv
 
@@ -47,3 +48,9 @@ def test_column_roles_and_feature_selection(spark):
     assert select_features(df, keep_course=True)[:2] == ["code_module", "code_presentation"]
     assert column_roles(df, cols) == (["n", "x"], ["gender", "flag"])
     assert column_roles(df, cols, categorical=["n"]) == (["x"], ["gender", "flag", "n"])
+
+
+def test_stored_features_are_not_computed_again(spark, sf001):
+    stored = stored_features(spark, sf001, (13,))
+    assert "parquet" not in stored._jdf.queryExecution().executedPlan().toString()
+    assert stored.count() == features_of(spark, sf001, (13,)).count()
