@@ -57,6 +57,15 @@ def test_bounded_samples_still_score_every_row(spark, features):
     assert ev.roc_auc(scores, ["model"]).first()["auc"] > 0.5
 
 
+def test_large_splits_are_fitted_whole(spark):
+    # Made-up rows for this test.
+    parts = spark.range(10_500).selectExpr(
+        "'A' code_module", "'1' code_presentation", "id id_student", "13 cutoff", "0 context", "'fit' split", "id % 50 total_clicks", "cast(id % 3 = 0 as int) label"
+    )
+    models = fit_all(parts, [(13, 0, "bayes", Recipe("bayes", "gaussian_nb", features=("total_clicks",)))])
+    assert models.first()["n_fit"] == 10_500
+
+
 def test_first_split_is_the_best_of_all():
     rng = np.random.default_rng(1)
     x = rng.integers(0, 12, (200, 3)).astype(float)
